@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Every character Python's str.strip() removes: Unicode white space plus the four
 # ASCII separators U+001C to U+001F.
@@ -34,7 +35,7 @@ def clean_labels(labels: Column) -> Column:
     return F.filter(F.transform(labels, strip_space), lambda s: s.isNotNull() & (F.length(s) > 0))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form, which Spark has no built-in for; runs on Arrow batches."""
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else None)

@@ -28,7 +28,7 @@ def labels_field(doc: Column, name: str) -> tuple[Column, Column]:
     v = J.field(doc, name)
     t = J.json_type(v)
     items = J.as_labels(v)
-    ok = t.isNull() | t.startswith("ARRAY")
+    ok = F.coalesce(t.isNull() | t.startswith("ARRAY"), F.lit(False))
     cleaned = F.when(t.isNull(), F.array().cast("array<string>")).otherwise(clean_labels(items))
     return cleaned, ok
 
@@ -36,7 +36,7 @@ def labels_field(doc: Column, name: str) -> tuple[Column, Column]:
 def text_field(doc: Column, name: str) -> tuple[Column, Column]:
     """(stripped text, ok): the field must be a JSON string."""
     v = J.field(doc, name)
-    return strip_space(J.as_text(v)), J.json_type(v) == "STRING"
+    return strip_space(J.as_text(v)), F.coalesce(J.json_type(v) == "STRING", F.lit(False))
 
 
 def confidence_field(doc: Column, name: str = "confidence") -> tuple[Column, Column]:
