@@ -112,3 +112,28 @@ def modality_counts(aligned: DataFrame, keys: Sequence[str] = ("user_id",)) -> D
     return aligned.groupBy(*keys, "bucket_ts").agg(
         *[F.count(F.when(F.col("modality") == m.name, 1)).alias(f"{m.name}_events") for m in MODALITIES]
     )
+
+
+def merge_contexts(existing: DataFrame, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
+    """Replace the touched contexts of a context table by their recomputed rows.
+
+    ``touched`` holds (user_id, context_id) keys whose events changed;
+    ``recomputed`` holds the fresh contexts of those keys (a key absent from it is
+    removed). Untouched rows stay as they are. A recomputed row equal to the
+    stored one apart from ``created_at`` keeps the stored row, so merging the same
+    records twice changes nothing.
+    """
+    keys = ["user_id", "context_id"]
+    payload = [c for c in existing.columns if c not in (*keys, "created_at")]
+    kept = existing.join(touched, keys, "left_anti")
+    old = existing.join(touched, keys, "left_semi").select(
+        *keys, F.struct(*payload).alias("old_payload"), F.col("created_at").alias("old_created_at")
+    )
+    fresh = recomputed.join(old, keys, "left")
+    same = F.col("old_payload").isNotNull() & F.col("old_payload").eqNullSafe(F.struct(*payload))
+    revised = fresh.select(
+        *keys,
+        *[c for c in existing.columns if c not in (*keys,) and c != "created_at" and c in payload],
+        F.when(same, F.col("old_created_at")).otherwise(F.col("created_at")).alias("created_at"),
+    )
+    return kept.unionByName(revised.select(*existing.columns))

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions.text import fold_label, fold_labels, strip_space
-from sensorium.functions.time import context_id, utc_day
-from sensorium.operators.fusion import align, fuse, modality_counts, union_all
+from sensorium.functions.time import context_id, floor_bucket, utc_day
+from sensorium.operators.decode import accepted_events, decode_records, decode_topic
+from sensorium.operators.fusion import align, fuse, merge_contexts, modality_counts, union_all
 from sensorium.plans.topics import decoded_events
 from sensorium.schemas import AUDIO, FEATURE_NAMES, FEATURE_TYPES, FEATURES, LOCATION, MODALITIES, VISION
-from sensorium.session import ensure_utc
+from sensorium.session import ensure_utc, work_folder
+from sensorium.sources.topics import read_topic_dump
 
 
 def aligned_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,3 +220,55 @@ def context_features(ctx: DataFrame) -> DataFrame:
 def context_decision_adapter(spark: SparkSession, folder: str) -> DataFrame:
     """Fused contexts as decision features."""
     return context_features(context_fusion_batch(spark, folder))
+
+
+def contexts_from_records(records: dict[str, DataFrame]) -> DataFrame:
+    """Per-user contexts from topic records of each modality (copies included)."""
+    return fuse(union_all([align(accepted_events(decode_topic(records[m.name], m), m), m) for m in MODALITIES]))
+
+
+def touched_contexts(all_records: dict[str, DataFrame], new_records: dict[str, DataFrame]) -> DataFrame:
+    """(user_id, context_id) of every bucket holding an accepted copy of a message that has a new record.
+
+    Any copy counts, so a late lower-position copy that flips a message between
+    accepted and rejected also revisits the bucket of its earlier copy.
+    """
+    frames = []
+    for m in MODALITIES:
+        ids = new_records[m.name].select("msg_id").distinct()
+        copies = decode_records(all_records[m.name].join(ids, "msg_id", "left_semi"), m).where(F.col("reason").isNull())
+        frames.append(copies.select("user_id", context_id(floor_bucket(F.col("event_time"))).alias("context_id")))
+    return union_all(frames).distinct()
+
+
+def backfill_merge(
+    spark: SparkSession, table: str, all_records: dict[str, DataFrame], new_records: dict[str, DataFrame], out: str
+) -> DataFrame:
+    """Merge contexts revised by ``new_records`` into the context table at ``table``; write to ``out``.
+
+    Only touched buckets are recomputed, from the whole record history of their
+    messages' users; the rest of the table is copied unchanged.
+    """
+    existing = spark.read.parquet(table)
+    touched = touched_contexts(all_records, new_records)
+    recomputed = contexts_from_records(all_records).join(touched, ["user_id", "context_id"], "left_semi")
+    merge_contexts(existing, recomputed, touched).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def context_backfill_merge(spark: SparkSession, folder: str, cutoff: str = "2024-03-16 00:00:00") -> DataFrame:
+    """Contexts built from records before ``cutoff`` (UTC), then merged with the records after it.
+
+    The initial table and each merged version are written under the shared
+    checkpoint folder; the merge runs twice to show that repeating it changes
+    nothing.
+    """
+    ensure_utc(spark)
+    base = work_folder(spark, "context_backfill_merge")
+    limit = F.to_utc_timestamp(F.lit(cutoff).cast("timestamp"), "UTC")
+    all_records = {m.name: read_topic_dump(spark, folder, m) for m in MODALITIES}
+    early = {k: v.where(F.col("broker_ts") < limit) for k, v in all_records.items()}
+    late = {k: v.where(F.col("broker_ts") >= limit) for k, v in all_records.items()}
+    contexts_from_records(early).write.mode("overwrite").parquet(f"{base}/v0")
+    backfill_merge(spark, f"{base}/v0", all_records, late, f"{base}/v1")
+    return backfill_merge(spark, f"{base}/v1", all_records, late, f"{base}/v2")

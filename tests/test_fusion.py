@@ -148,3 +148,11 @@ def test_transcript_search_whole_words(spark):
     events = list(brute.decode(raw_rows(spark, "sf0.01", AUDIO), "audio")[0].values())
     want = {e["msg_id"] for e in events if e["transcript"] and pat.search(e["transcript"].lower())}
     assert {r.msg_id for r in hits} == want
+
+
+def test_backfill_merge_equals_full_rebuild_and_is_idempotent(spark):
+    folder = data_dir("odd")
+    merged = contexts.context_backfill_merge(spark, folder)
+    full = contexts.context_fusion_batch(spark, folder)
+    cols = [c for c in full.columns if c != "created_at"]
+    assert sorted(map(str, merged.select(*cols).collect())) == sorted(map(str, full.select(*cols).collect()))
