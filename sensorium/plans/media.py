@@ -139,3 +139,21 @@ def produced_events(spark: SparkSession, folder: str) -> list[DataFrame]:
 def media_to_contexts(spark: SparkSession, folder: str) -> DataFrame:
     """End to end: events produced from media, answers and fixes, fused into per-user contexts."""
     return fuse(union_all(produced_events(spark, folder)), keys=("user_id",))
+
+
+# Reference SQL (DuckDB) for files, bytes and empty files per user, day and kind.
+MEDIA_INVENTORY_STATS_SQL = """
+WITH f AS (
+  SELECT length, string_split(path, '/') AS parts,
+         CASE WHEN strpos(regexp_extract(path, '[^/]*$'), '.') > 0
+              THEN lower(regexp_extract(path, '\\.([^./]*)$', 1)) END AS sfx
+  FROM media_files
+)
+SELECT CASE WHEN len(parts) >= 4 THEN parts[len(parts) - 2] END AS user_id,
+       try_cast(CASE WHEN len(parts) >= 3 THEN parts[len(parts) - 1] END AS DATE) AS day,
+       CASE WHEN sfx IN ('jpg', 'jpeg', 'png', 'webp') THEN 'image' ELSE 'audio' END AS kind,
+       count(*) AS files, sum(length) AS bytes, count(*) FILTER (WHERE length = 0) AS empty_files
+FROM f
+WHERE sfx IN ('jpg', 'jpeg', 'png', 'webp', 'mp3', 'wav', 'm4a', 'flac', 'ogg')
+GROUP BY 1, 2, 3
+"""

@@ -207,3 +207,26 @@ def approx_distinct_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     return active_users(spark, folder).groupBy("day").agg(
         F.approx_count_distinct("user_id", 0.005).alias("users")
     )
+
+
+def _per_topic_sql(template: str) -> str:
+    return "\nUNION ALL\n".join(template.format(table=m.table) for m in MODALITIES)
+
+
+# Reference SQL (DuckDB) for the delivery report, over views named after the tables.
+DUPLICATE_DELIVERY_REPORT_SQL = _per_topic_sql(
+    """SELECT '{table}' AS topic, count(*) AS rows,
+       count(DISTINCT (partition, "offset")) AS records,
+       count(DISTINCT msg_id) AS messages,
+       count(*) - count(DISTINCT (partition, "offset")) AS replayed,
+       (SELECT count(*) FROM (SELECT msg_id FROM {table} GROUP BY msg_id
+                              HAVING count(DISTINCT (partition, "offset")) >= 2)) AS resent
+FROM {table}"""
+)
+
+# Reference SQL (DuckDB) for records, bytes and senders per topic and broker minute.
+TOPIC_VOLUME_PER_MINUTE_SQL = _per_topic_sql(
+    """SELECT '{table}' AS topic, date_trunc('minute', broker_ts) AS minute, count(*) AS rows,
+       sum(coalesce(strlen(value), 0)) AS bytes, count(DISTINCT coalesce(msg_key, 'user_001')) AS users
+FROM {table} GROUP BY 1, 2"""
+)
