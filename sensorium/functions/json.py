@@ -47,7 +47,7 @@ def json_object(raw: Column) -> Column:
     """Variant of ``raw`` when, trimmed, it is exactly one JSON object; else null.
 
     Prefer ``with_parsed`` to add it to a frame: used inline, the parse may be
-    repeated for every reference.
+    repeated for every use.
     """
     wrapped, is_object = _wrap(raw)
     return _unwrap(wrapped, is_object)
@@ -58,7 +58,7 @@ def with_parsed(df: DataFrame, name: str, raw: Column) -> DataFrame:
 
     The parse sits in a one-row generator. Catalyst would otherwise push a filter
     on any field of the document below the projection that parses it and inline
-    the parse into the filter once per reference; predicates on generator output
+    the parse into the filter once per use; predicates on generator output
     stay above the generator.
     """
     wrapped, is_object = _wrap(raw)

@@ -113,7 +113,7 @@ def _json_kind_ok(t: Column, kind: str) -> Column:
 def decision_columns(error: Column, raw: Column, doc: Column) -> list[Column]:
     """The seven decision fields and ``error`` (null for a valid decision).
 
-    Checks run in contract order: call_failed, not_json, then for each field in
+    Checks run in a fixed order: call_failed, not_json, then for each field in
     turn missing:<field> or type:<field> (JSON null is a type error), then the
     three enumerations, then the inclusive confidence range. No rule compares two
     fields and extra fields are ignored. ``doc`` is the parsed answer.

@@ -141,7 +141,7 @@ def media_to_contexts(spark: SparkSession, folder: str) -> DataFrame:
     return fuse(union_all(produced_events(spark, folder)), keys=("user_id",))
 
 
-# Reference SQL (DuckDB) for files, bytes and empty files per user, day and kind.
+# Equivalent DuckDB SQL for files, bytes and empty files per user, day and kind.
 MEDIA_INVENTORY_STATS_SQL = """
 WITH f AS (
   SELECT length, string_split(path, '/') AS parts,

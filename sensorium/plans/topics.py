@@ -213,7 +213,7 @@ def _per_topic_sql(template: str) -> str:
     return "\nUNION ALL\n".join(template.format(table=m.table) for m in MODALITIES)
 
 
-# Reference SQL (DuckDB) for the delivery report, over views named after the tables.
+# Equivalent DuckDB SQL for the delivery report, over views named after the tables.
 DUPLICATE_DELIVERY_REPORT_SQL = _per_topic_sql(
     """SELECT '{table}' AS topic, count(*) AS rows,
        count(DISTINCT (partition, "offset")) AS records,
@@ -224,7 +224,7 @@ DUPLICATE_DELIVERY_REPORT_SQL = _per_topic_sql(
 FROM {table}"""
 )
 
-# Reference SQL (DuckDB) for records, bytes and senders per topic and broker minute.
+# Equivalent DuckDB SQL for records, bytes and senders per topic and broker minute.
 TOPIC_VOLUME_PER_MINUTE_SQL = _per_topic_sql(
     """SELECT '{table}' AS topic, date_trunc('minute', broker_ts) AS minute, count(*) AS rows,
        sum(coalesce(strlen(value), 0)) AS bytes, count(DISTINCT coalesce(msg_key, 'user_001')) AS users

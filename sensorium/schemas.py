@@ -156,7 +156,7 @@ FEATURES: tuple[tuple[str, tuple[str, ...], str], ...] = (
 FEATURE_TYPES = {"text": STRING, "number": DOUBLE, "flag": BooleanType(), "minutes": LongType()}
 FEATURE_NAMES = tuple(f[0] for f in FEATURES)
 
-# Decision contract: field order and their JSON types, then the enumerations.
+# Decision rules: field order and their JSON types, then the enumerations.
 DECISION_FIELDS: tuple[tuple[str, str], ...] = (
     ("should_act", "boolean"),
     ("decision", "string"),

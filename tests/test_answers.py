@@ -82,7 +82,7 @@ def test_hazard_screening_matches_brute_force(spark, folder, kind, job):
     assert got == want
 
 
-def test_decision_contract_cases(spark):
+def test_decision_rule_cases(spark):
     valid = {
         "should_act": True, "decision": "notify", "action_type": "late_risk_alert", "priority": "medium",
         "confidence": 0.75, "reason": "The train leaves soon.", "message": "Time to go.",
@@ -97,7 +97,7 @@ def test_decision_contract_cases(spark):
                 d[k] = v
         return json.dumps(d)
 
-    # Made-up model answers, one per rule of the decision contract.
+    # Made-up model answers, one per decision rule.
     cases = [
         (json.dumps(valid), None),
         (changed(extra=1), None),
