@@ -29,10 +29,11 @@ def media_kind(path: Column) -> Column:
 
 
 def _folder(path: Column, levels_up: int) -> Column:
-    """The folder ``levels_up`` steps above the file; null when the path is too short."""
+    """The folder ``levels_up`` steps above the file; null when the path has fewer folders."""
     parts = F.split(path, "/")
     n = F.size(parts)
-    return F.when(n >= levels_up + 2, F.element_at(parts, n - levels_up))
+    name = F.element_at(parts, F.greatest(n - levels_up, F.lit(1)))
+    return F.when((n > levels_up) & (F.length(name) > 0), name)
 
 
 def owner(path: Column) -> Column:

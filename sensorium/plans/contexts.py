@@ -197,9 +197,25 @@ def write_context_documents(docs: DataFrame, path: str) -> None:
     )
 
 
-def context_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Each context as one JSON document with its UTC day, the rows a day-partitioned export writes."""
-    return context_documents(context_fusion_batch(spark, folder))
+def read_context_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of a day-partitioned export, with the keys read back from each document."""
+    lines = spark.read.option("basePath", path).text(path)
+    return lines.select(
+        F.get_json_object("value", "$.user_id").alias("user_id"),
+        F.get_json_object("value", "$.context_id").alias("context_id"),
+        F.col("day").cast("date").alias("day"),
+        F.col("value").alias("doc"),
+    )
+
+
+def context_json_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Contexts exported as JSON lines into day folders under ``out``, read back from the files.
+
+    Without ``out`` the export goes to a new folder under the shared checkpoint folder.
+    """
+    out = out or work_folder(spark, "context_json_export")
+    write_context_documents(context_documents(context_fusion_batch(spark, folder)), out)
+    return read_context_documents(spark, out)
 
 
 def context_features(ctx: DataFrame) -> DataFrame:

@@ -26,13 +26,26 @@ from sensorium.streaming.sinks import batch_writer, first_by, latest, multi_writ
 
 
 def _start(df: DataFrame, checkpoint: str, sink, output_mode: str = "append", available_now: bool = True,
-           processing_time: str | None = None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+           processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``df`` into ``sink`` with a checkpoint.
+
+    ``state_partitions`` sets the number of shuffle and state-store partitions.
+    Spark fixes it in the checkpoint at the first start, so it only matters then;
+    size it to the state the query will hold, not to the session's batch jobs.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        elif processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 # Topic decoding ---------------------------------------------------------------

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 import unicodedata
 
@@ -8,6 +9,7 @@ import brute
 import pytest
 from conftest import data_dir
 
+from sensorium.functions.media import day_folder, owner
 from sensorium.operators.fusion import align, fuse, union_all
 from sensorium.plans import contexts
 from sensorium.schemas import AUDIO, LOCATION, MODALITIES, VISION
@@ -156,3 +158,28 @@ def test_backfill_merge_equals_full_rebuild_and_is_idempotent(spark):
     full = contexts.context_fusion_batch(spark, folder)
     cols = [c for c in full.columns if c != "created_at"]
     assert sorted(map(str, merged.select(*cols).collect())) == sorted(map(str, full.select(*cols).collect()))
+
+
+def test_json_export_round_trip(spark, scratch):
+    folder = data_dir("odd")
+    out = contexts.context_json_export(spark, folder, f"{scratch}/export")
+    ctx = {(r.user_id, r.context_id): r for r in contexts.context_fusion_batch(spark, folder).collect()}
+    rows = out.collect()
+    assert len(rows) == len(ctx)
+    for r in rows:
+        doc = json.loads(r.doc)
+        c = ctx[(r.user_id, r.context_id)]
+        assert set(doc) == {"context_id", "user_id", "created_at", "vision", "audio", "location"}
+        assert doc["vision"] == {k: v for k, v in c.vision.asDict().items()}
+        assert doc["location"]["place_label"] == c.location.place_label
+        assert r.day == c.bucket_start.date()
+
+
+def test_owner_folder_rules(spark):
+    # Made-up capture paths of different depths.
+    paths = ["/captures/p00/images/u1/2024-03-01/a.jpg", "u2/2024-03-02/b.jpg", "/2024-03-03/c.jpg", "c.jpg", "d/e.jpg"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = [(r.o, r.d) for r in df.select(owner(df.path).alias("o"), day_folder(df.path).alias("d")).collect()]
+    assert got == [
+        ("u1", dt.date(2024, 3, 1)), ("u2", dt.date(2024, 3, 2)), (None, dt.date(2024, 3, 3)), (None, None), (None, None)
+    ]
