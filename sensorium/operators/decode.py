@@ -86,18 +86,22 @@ def decode_records(records: DataFrame, modality: Modality) -> DataFrame:
     )
 
 
-def decode_topic(records: DataFrame, modality: Modality, keep_value: bool = False) -> DataFrame:
+def decode_topic(records: DataFrame, modality: Modality, keep_value: bool = False, keep_arrival: bool = False) -> DataFrame:
     """One decoded row per message, through its copy with the lowest (partition, offset).
 
     Records are hash-partitioned by ``msg_id`` once; parsing then runs in parallel
     whatever the file layout, and the aggregate that picks the copy reuses that
     partitioning, so a message costs one shuffle. Decoded columns are computed
     before the aggregate, so the accept filter reads a plain column instead of
-    re-parsing the value. ``keep_value`` keeps the raw value for the quarantine.
+    re-parsing the value. ``keep_value`` keeps the raw value and key for the
+    quarantine and ``keep_arrival`` the broker time; columns left out never
+    enter the shuffle.
     """
     decoded = decode_records(records.repartition("msg_id"), modality)
     if not keep_value:
         decoded = decoded.drop("value", "msg_key")
+    if not (keep_value or keep_arrival):
+        decoded = decoded.drop("broker_ts")
     return first_delivery(decoded)
 
 

@@ -23,10 +23,12 @@ from sensorium.session import ensure_utc
 from sensorium.sources.topics import read_topic_dump
 
 
-def decoded_topic(spark: SparkSession, folder: str, modality: Modality, keep_value: bool = False) -> DataFrame:
+def decoded_topic(
+    spark: SparkSession, folder: str, modality: Modality, keep_value: bool = False, keep_arrival: bool = False
+) -> DataFrame:
     """Every message of a topic, once, with verdict and decoded fields."""
     ensure_utc(spark)
-    return decode_topic(read_topic_dump(spark, folder, modality), modality, keep_value)
+    return decode_topic(read_topic_dump(spark, folder, modality), modality, keep_value, keep_arrival)
 
 
 def decoded_events(spark: SparkSession, folder: str, modality: Modality) -> DataFrame:
@@ -137,7 +139,7 @@ def topic_volume_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def accepted_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted events of all topics with topic (table name), event_time and broker_ts."""
     frames = [
-        decoded_topic(spark, folder, m)
+        decoded_topic(spark, folder, m, keep_arrival=True)
         .where(F.col("reason").isNull())
         .select(F.lit(m.table).alias("topic"), "msg_id", "user_id", "event_time", "broker_ts")
         for m in MODALITIES
