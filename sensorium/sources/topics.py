@@ -65,16 +65,17 @@ def read_kafka_stream(
     )
 
 
-def event_json(events: DataFrame, modality: Modality, key_col: str = "user_id") -> DataFrame:
+def event_json(events: DataFrame, modality: Modality, key_col: str = "user_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """Events as broker messages: key = user, value = the wire event as UTF-8 JSON.
 
     Null fields are written as JSON null so every event carries the full schema.
+    ``keep`` names columns to carry along, such as the producer's message id.
     """
     body = F.to_json(
         F.struct(*[F.col(f) for f in modality.event_type().fieldNames()]),
         {"ignoreNullFields": "false"},
     )
-    return events.select(F.col(key_col).alias("key"), body.alias("value"))
+    return events.select(*keep, F.col(key_col).alias("key"), body.alias("value"))
 
 
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, modality: Modality) -> None:

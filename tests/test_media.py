@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 
 import brute
+import pytest
 from conftest import data_dir
 
 from sensorium.plans import media
+from sensorium.sources.media import scan_media
 
 IMAGE = {"jpg", "jpeg", "png", "webp"}
 AUDIO = {"mp3", "wav", "m4a", "flac", "ogg"}
@@ -73,3 +76,21 @@ def test_unprocessed_media_is_manifest_minus_events(spark):
     done |= {r.media_path for r in media.audio_answer_verdicts(spark, folder).where("reason is null").collect()}
     got = {r.path for r in media.unprocessed_media(spark, folder).collect()}
     assert got == manifest - done
+
+
+def test_scan_media_folder(spark, scratch):
+    # Made-up capture folder: any bytes stand in for images and clips.
+    folder = os.path.join(scratch, "images")
+    os.makedirs(folder)
+    files = {"a.JPG": b"x" * 100, "b.png": b"p", "c.webp": b"w", "d.txt": b"t", "e.wav": b"a",
+             "_f.jpg": b"f", ".g.jpg": b"g", "h.jpg": b""}
+    for name, data in files.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    images = {r.path.rsplit("/", 1)[-1]: r for r in scan_media(spark, folder, "image").collect()}
+    assert set(images) == {"a.JPG", "b.png", "c.webp"}
+    assert bytes(images["a.JPG"].content) == b"x" * 100 and images["a.JPG"].length == 100
+    assert {r.path.rsplit("/", 1)[-1] for r in scan_media(spark, folder, "audio").collect()} == {"e.wav"}
+    assert scan_media(spark, os.path.join(scratch, "missing"), "audio").count() == 0
+    with pytest.raises(FileNotFoundError):
+        scan_media(spark, os.path.join(scratch, "missing"), "image")
