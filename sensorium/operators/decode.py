@@ -25,10 +25,14 @@ RAW_COLUMNS = ("msg_id", "msg_key", "partition", "offset", "broker_ts", "value")
 
 
 def first_delivery(records: DataFrame, keys: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    """One row per message: the copy with the lowest (partition, offset), columns as stored."""
-    others = [c for c in records.columns if c not in keys]
-    picked = F.min_by(F.struct(*others), F.struct("partition", "offset")).alias("r")
-    return records.groupBy(*keys).agg(picked).select(*keys, "r.*")
+    """One row per message: the copy with the lowest (partition, offset), columns as stored.
+
+    ``min`` over a struct led by (partition, offset) picks that copy; only exact
+    copies share a position, so the remaining fields never decide.
+    """
+    rest = [c for c in records.columns if c not in (*keys, "partition", "offset")]
+    picked = F.min(F.struct("partition", "offset", *rest)).alias("r")
+    return records.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"r.{c}") for c in records.columns if c not in keys])
 
 
 def user_of(msg_key: Column) -> Column:
@@ -91,13 +95,17 @@ def decode_topic(records: DataFrame, modality: Modality, keep_value: bool = Fals
 
     Records are hash-partitioned by ``msg_id`` once; parsing then runs in parallel
     whatever the file layout, and the aggregate that picks the copy reuses that
-    partitioning, so a message costs one shuffle. Decoded columns are computed
+    partitioning, so a message costs one shuffle. The partition count is the
+    session's ``spark.sql.shuffle.partitions``, stated explicitly so that adaptive
+    execution does not merge partitions by bytes: parsing costs per record, and
+    merged partitions would leave cores idle. Decoded columns are computed
     before the aggregate, so the accept filter reads a plain column instead of
     re-parsing the value. ``keep_value`` keeps the raw value and key for the
     quarantine and ``keep_arrival`` the broker time; columns left out never
     enter the shuffle.
     """
-    decoded = decode_records(records.repartition("msg_id"), modality)
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    decoded = decode_records(records.repartition(parts, "msg_id"), modality)
     if not keep_value:
         decoded = decoded.drop("value", "msg_key")
     if not (keep_value or keep_arrival):

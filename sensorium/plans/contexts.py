@@ -166,11 +166,15 @@ def approx_top_objects(spark: SparkSession, folder: str, k: int = 10) -> DataFra
 
 
 def latest_context_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's most recent context, picked by an aggregate rather than a sort of the user's contexts."""
+    """Each user's most recent context, picked by an aggregate rather than a sort of the user's contexts.
+
+    The partial aggregate keeps one row per user in each partition, so a user
+    with a third of all contexts sends one row per partition through the shuffle.
+    """
     ctx = context_fusion_batch(spark, folder)
-    others = [c for c in ctx.columns if c != "user_id"]
-    latest = ctx.groupBy("user_id").agg(F.max_by(F.struct(*others), F.col("bucket_start")).alias("c"))
-    return latest.select("user_id", "c.*")
+    others = [c for c in ctx.columns if c not in ("user_id", "bucket_start")]
+    latest = ctx.groupBy("user_id").agg(F.max(F.struct("bucket_start", *others)).alias("c"))
+    return latest.select("user_id", *[F.col(f"c.{c}") for c in ctx.columns if c != "user_id"])
 
 
 def context_documents(ctx: DataFrame) -> DataFrame:
