@@ -60,9 +60,24 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def topic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table: each rejected message's counted copy as stored, with topic and reason."""
+    return quarantine(spark, folder)
+
+
 def rejected_messages_by_reason(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected messages per topic and reason, with the users that sent them."""
-    return quarantine(spark, folder).groupBy("topic", "reason").agg(
+    """Rejected messages per topic and reason, with the users that sent them.
+
+    Counting needs only ids, users and reasons, so raw values stay out of the shuffle.
+    """
+    frames = [
+        decoded_topic(spark, folder, m).where(F.col("reason").isNotNull()).select(
+            F.lit(m.table).alias("topic"), "msg_id", "user_id", "reason"
+        )
+        for m in MODALITIES
+    ]
+    rejected = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return rejected.groupBy("topic", "reason").agg(
         F.count_distinct("msg_id").alias("records"),
         F.count_distinct("user_id").alias("users"),
     )

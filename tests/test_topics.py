@@ -121,3 +121,19 @@ def test_edge_values(spark):
     assert got[12].reason == "not_json" and got[14].reason == "not_json"
     assert got[13].reason is None and got[13].objects is None and got[13].confidence is None
     assert got[1].event_time == dt.datetime(2024, 1, 1, 0, 0, 14)
+
+
+def test_quarantine_holds_each_rejected_message_once(spark):
+    folder = data_dir("odd")
+    q = topics.topic_quarantine(spark, folder).collect()
+    assert len(q) == len({(r.topic, r.msg_id) for r in q})
+    counts = {}
+    for r in q:
+        counts.setdefault((r.topic, r.reason), set()).add(r.msg_id)
+    report = {(r.topic, r.reason): r.records for r in topics.rejected_messages_by_reason(spark, folder).collect()}
+    assert report == {k: len(v) for k, v in counts.items()}
+    for m in MODALITIES:
+        best = brute.first_copies(raw_rows(spark, "odd", m))
+        for r in q:
+            if r.topic == m.table:
+                assert r.value == best[r.msg_id]["value"] and r.offset == best[r.msg_id]["offset"]
