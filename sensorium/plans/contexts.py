@@ -106,32 +106,47 @@ def zone_time_share(spark: SparkSession, folder: str) -> DataFrame:
 def silent_source_gaps(spark: SparkSession, folder: str, min_gap_s: int = 300, chunk_s: int = 3600) -> DataFrame:
     """Gaps longer than ``min_gap_s`` between consecutive accepted events of a user's source.
 
-    A busy user's source may hold a third of all events, so the time line is not
-    ordered in one task. Distinct times are cut into ``chunk_s`` chunks: gaps
-    inside a chunk come from a window over (user, topic, chunk); gaps across
-    chunks come from the first and last time of each chunk, one small row per
-    chunk, ordered per (user, topic).
+    A busy user's source may hold a third of all events, so its time line is never
+    ordered in one task. Times are cut into ``chunk_s`` chunks and one window over
+    (user, topic, chunk) finds each event's predecessor inside its chunk and the
+    chunk's first and last time. Only in-chunk gaps and one row per chunk survive
+    that step, a set small even for a hot user; a second window over (user, topic)
+    then links each chunk's first time to the last time of the chunk before it.
+    Repeated times need no deduplication: they only make gaps of zero seconds.
     """
     ensure_utc(spark)
     frames = [
         decoded_events(spark, folder, m).select("user_id", F.lit(m.table).alias("topic"), "event_time")
         for m in MODALITIES
     ]
-    times = union_all(frames).distinct().withColumn(
-        "chunk", F.floor(F.unix_seconds("event_time") / F.lit(chunk_s))
+    times = union_all(frames).withColumn("chunk", F.floor(F.unix_seconds("event_time") / F.lit(chunk_s)))
+    in_chunk = Window.partitionBy("user_id", "topic", "chunk").orderBy("event_time")
+    whole_chunk = Window.partitionBy("user_id", "topic", "chunk")
+    marked = times.select(
+        "user_id",
+        "topic",
+        "chunk",
+        "event_time",
+        F.lag("event_time").over(in_chunk).alias("prev"),
+        F.max("event_time").over(whole_chunk).alias("chunk_last"),
     )
-    inner_w = Window.partitionBy("user_id", "topic", "chunk").orderBy("event_time")
-    inner = times.select(
-        "user_id", "topic", F.lag("event_time").over(inner_w).alias("gap_start"), F.col("event_time").alias("gap_end")
+    span = F.unix_seconds("event_time") - F.unix_seconds("prev")
+    kept = marked.where(F.col("prev").isNull() | (span > min_gap_s))
+    is_first = F.col("prev").isNull()
+    before = Window.partitionBy("user_id", "topic").orderBy("chunk", "event_time").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    edges = times.groupBy("user_id", "topic", "chunk").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    linked = kept.select(
+        "user_id",
+        "topic",
+        "event_time",
+        F.when(is_first, F.last(F.when(is_first, F.col("chunk_last")), ignorenulls=True).over(before))
+        .otherwise(F.col("prev"))
+        .alias("gap_start"),
     )
-    outer_w = Window.partitionBy("user_id", "topic").orderBy("chunk")
-    outer = edges.select(
-        "user_id", "topic", F.lag("last").over(outer_w).alias("gap_start"), F.col("first").alias("gap_end")
+    gaps = linked.where(F.col("gap_start").isNotNull()).select(
+        "user_id", "topic", "gap_start", F.col("event_time").alias("gap_end")
     )
-    gaps = inner.unionByName(outer).where(F.col("gap_start").isNotNull())
     gap_s = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
     return gaps.select("user_id", "topic", "gap_start", "gap_end", gap_s.alias("gap_s")).where(F.col("gap_s") > min_gap_s)
 

@@ -183,3 +183,12 @@ def test_owner_folder_rules(spark):
     assert got == [
         ("u1", dt.date(2024, 3, 1)), ("u2", dt.date(2024, 3, 2)), (None, dt.date(2024, 3, 3)), (None, None), (None, None)
     ]
+
+
+def test_silent_gaps_across_small_chunks(spark):
+    # Chunks far smaller than the gaps force every gap to cross chunk edges.
+    got = {(r.user_id, r.topic, r.gap_start): r.gap_s
+           for r in contexts.silent_source_gaps(spark, data_dir("sf0.001"), chunk_s=60).collect()}
+    want = {(r.user_id, r.topic, r.gap_start): r.gap_s
+            for r in contexts.silent_source_gaps(spark, data_dir("sf0.001"), chunk_s=10**9).collect()}
+    assert got == want and got
