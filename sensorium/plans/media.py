@@ -106,6 +106,40 @@ def location_event_production(spark: SparkSession, folder: str) -> DataFrame:
     return fixes.where(F.col("reason").isNull()).select(*event_columns(LOCATION, "fix_id"))
 
 
+def rejected_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of event production: answers about listed media that failed or could not be cleaned.
+
+    ``reason`` is call_failed for a failed call, else the first cleaning rule broken
+    (not_json, bad:<field>).
+    """
+    responses = _responses(spark, folder)
+    files = media_files(spark, folder).select("path", "kind")
+    frames = []
+    for kind, file_kind, verdicts in (
+        ("describe_image", "image", vision_answer_verdicts(spark, folder)),
+        ("summarize_transcript", "audio", audio_answer_verdicts(spark, folder)),
+    ):
+        listed = responses.where(F.col("kind") == kind).join(
+            files.where(F.col("kind") == file_kind).select(F.col("path").alias("media_path")), "media_path", "left_semi"
+        )
+        failed = listed.where(F.col("error").isNotNull() | F.col("raw").isNull()).select(
+            "response_id", "kind", "media_path", F.lit("call_failed").alias("reason")
+        )
+        bad = verdicts.where(F.col("reason").isNotNull()).select(
+            "response_id", F.lit(kind).alias("kind"), "media_path", "reason"
+        )
+        frames += [failed, bad]
+    return union_all(frames)
+
+
+def rejected_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of location production: distinct fixes with a missing or impossible coordinate."""
+    ensure_utc(spark)
+    fixes = location_fixes(read_table(spark, folder, "gps_fixes"))
+    bad = fixes.where(F.col("reason").isNotNull()).select("fix_id", "reason")
+    return read_table(spark, folder, "gps_fixes").dropDuplicates(["fix_id"]).join(bad, "fix_id")
+
+
 def unprocessed_media(spark: SparkSession, folder: str) -> DataFrame:
     """Files that still lack an accepted answer: the backlog a restarted producer must process."""
     done = union_all(

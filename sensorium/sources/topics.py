@@ -96,9 +96,15 @@ def publish_files(messages: DataFrame, path: str) -> None:
 __all__ = [
     "MODALITIES",
     "event_json",
+    "kafka_topics",
     "publish_files",
     "publish_kafka",
     "read_kafka_stream",
     "read_topic_dump",
     "read_topic_files_stream",
 ]
+
+
+def kafka_topics(spark: SparkSession, bootstrap_servers: str, starting_offsets: str = "earliest") -> dict[str, DataFrame]:
+    """The three modality topics from Kafka, keyed by modality name, ready for the streaming jobs."""
+    return {m.name: read_kafka_stream(spark, bootstrap_servers, m, starting_offsets) for m in MODALITIES}

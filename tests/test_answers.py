@@ -163,3 +163,18 @@ def test_feature_profile_counts(spark):
         assert r.nulls == sum(1 for f in flat if f[name] is None)
     readable = sum(1 for s in table(spark, "odd", "situations") if brute.strict_object(s["doc"]) is not None)
     assert readable == len(flat)
+
+
+def test_rejected_answers_complete_the_events(spark):
+    folder = data_dir("odd")
+    rejected = media.rejected_answers(spark, folder).collect()
+    produced = {r.response_id for r in media.vision_event_production(spark, folder).collect()}
+    produced |= {r.response_id for r in media.audio_event_production(spark, folder).collect()}
+    files = {p for p, r in manifest_kinds(spark, "odd").items()}
+    counted = {
+        r["response_id"] for r in table(spark, "odd", "model_responses")
+        if r["kind"] in ("describe_image", "summarize_transcript") and r["media_path"] in files
+    }
+    ids = [r.response_id for r in rejected]
+    assert len(ids) == len(set(ids))
+    assert set(ids) | produced == counted and not set(ids) & produced

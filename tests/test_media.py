@@ -94,3 +94,11 @@ def test_scan_media_folder(spark, scratch):
     assert scan_media(spark, os.path.join(scratch, "missing"), "audio").count() == 0
     with pytest.raises(FileNotFoundError):
         scan_media(spark, os.path.join(scratch, "missing"), "image")
+
+
+def test_rejected_fixes_complete_the_events(spark):
+    folder = data_dir("odd")
+    good = {r.fix_id for r in media.location_event_production(spark, folder).collect()}
+    bad = {r.fix_id for r in media.rejected_fixes(spark, folder).collect()}
+    everything = {r.fix_id for r in spark.read.parquet(f"{folder}/gps_fixes.parquet").collect()}
+    assert bad and not good & bad and good | bad == everything
