@@ -257,9 +257,17 @@ def context_decision_adapter(spark: SparkSession, folder: str) -> DataFrame:
     return context_features(context_fusion_batch(spark, folder))
 
 
-def contexts_from_records(records: dict[str, DataFrame]) -> DataFrame:
-    """Per-user contexts from topic records of each modality (copies included)."""
-    return fuse(union_all([align(accepted_events(decode_topic(records[m.name], m), m), m) for m in MODALITIES]))
+def contexts_from_records(records: dict[str, DataFrame], only: DataFrame | None = None) -> DataFrame:
+    """Per-user contexts from topic records of each modality (copies included).
+
+    ``only`` (user_id, context_id) limits the fusion to those contexts: events of
+    other buckets are dropped by a semi-join before the aggregate's shuffle.
+    """
+    aligned = union_all([align(accepted_events(decode_topic(records[m.name], m), m), m) for m in MODALITIES])
+    if only is not None:
+        keys = only.select("user_id", F.regexp_extract("context_id", r"^ctx_(\d+)$", 1).cast("long").alias("bucket_ts"))
+        aligned = aligned.join(keys, ["user_id", "bucket_ts"], "left_semi")
+    return fuse(aligned)
 
 
 def touched_contexts(all_records: dict[str, DataFrame], new_records: dict[str, DataFrame]) -> DataFrame:
@@ -286,7 +294,7 @@ def backfill_merge(
     """
     existing = spark.read.parquet(table)
     touched = touched_contexts(all_records, new_records)
-    recomputed = contexts_from_records(all_records).join(touched, ["user_id", "context_id"], "left_semi")
+    recomputed = contexts_from_records(all_records, only=touched)
     merge_contexts(existing, recomputed, touched).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
