@@ -95,17 +95,13 @@ def decode_topic(records: DataFrame, modality: Modality, keep_value: bool = Fals
 
     Records are hash-partitioned by ``msg_id`` once; parsing then runs in parallel
     whatever the file layout, and the aggregate that picks the copy reuses that
-    partitioning, so a message costs one shuffle. The partition count is the
-    session's ``spark.sql.shuffle.partitions``, stated explicitly so that adaptive
-    execution does not merge partitions by bytes: parsing costs per record, and
-    merged partitions would leave cores idle. Decoded columns are computed
+    partitioning, so a message costs one shuffle; adaptive execution sizes it. Decoded columns are computed
     before the aggregate, so the accept filter reads a plain column instead of
     re-parsing the value. ``keep_value`` keeps the raw value and key for the
     quarantine and ``keep_arrival`` the broker time; columns left out never
     enter the shuffle.
     """
-    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    decoded = decode_records(records.repartition(parts, "msg_id"), modality)
+    decoded = decode_records(records.repartition("msg_id"), modality)
     if not keep_value:
         decoded = decoded.drop("value", "msg_key")
     if not (keep_value or keep_arrival):
