@@ -114,6 +114,19 @@ def start_fusion(records: Mapping[str, DataFrame], table: str, checkpoint: str,
     return _start(fusion_stream(records, late), checkpoint, batch_writer(table), output_mode=output_mode, **kw)
 
 
+def print_contexts(records: Mapping[str, DataFrame], checkpoint: str, late: str = "merge",
+                   output_mode: str = "update") -> StreamingQuery:
+    """Print every revised context to the console, untruncated, until stopped (for watching a live feed)."""
+    return (
+        fusion_stream(records, late)
+        .writeStream.outputMode(output_mode)
+        .format("console")
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def read_contexts(spark: SparkSession, table: str) -> DataFrame:
     """The context table: the last revision of each (user_id, context_id)."""
     return latest(read_batches(spark, table), ["user_id", "context_id"])
@@ -234,6 +247,7 @@ __all__ = [
     "decision_stream",
     "decode_stream",
     "fusion_stream",
+    "print_contexts",
     "read_contexts",
     "read_decode",
     "read_once",
