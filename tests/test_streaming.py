@@ -47,7 +47,7 @@ def empty_stream(spark, folder):
     return spark.readStream.schema(TOPIC_RECORD).parquet(folder)
 
 
-def run_fusion(spark, scratch, late, sources=("vision", "audio", "location")):
+def run_fusion(spark, scratch, late, sources=("vision", "audio", "location"), output_mode="update"):
     streams = {}
     for m in ("vision", "audio", "location"):
         folder = os.path.join(scratch, m)
@@ -57,7 +57,7 @@ def run_fusion(spark, scratch, late, sources=("vision", "audio", "location")):
         else:
             streams[m] = empty_stream(spark, folder)
     table = os.path.join(scratch, "contexts")
-    q = jobs.start_fusion(streams, table, os.path.join(scratch, "ckpt"), late=late, output_mode="update", state_partitions=2)
+    q = jobs.start_fusion(streams, table, os.path.join(scratch, "ckpt"), late=late, output_mode=output_mode, state_partitions=2)
     q.awaitTermination()
     return table
 
@@ -75,6 +75,15 @@ def test_late_event_merges_or_drops(spark, scratch, late, winner):
     assert revisions["ctx_001704067200"] == (3 if late == "merge" else 2)
 
 
+def test_append_emits_closed_buckets_once(spark, scratch):
+    table = run_fusion(spark, scratch, "drop", output_mode="append")
+    revisions = {r.context_id: r.revisions for r in jobs.read_revision_counts(spark, table).collect()}
+    # The watermark ends at 300 - 30 s, so the bucket at 300 s is still open.
+    assert revisions == {"ctx_001704067200": 1, "ctx_001704067290": 1, "ctx_001704067395": 1}
+    first = {r.context_id: r for r in jobs.read_contexts(spark, table).collect()}["ctx_001704067200"]
+    assert first.vision.media_ref == "2.jpg"
+
+
 def test_an_idle_source_holds_the_watermark_back(spark, scratch):
     # With only the camera sending, the slowest source's watermark never moves,
     # so drop mode keeps even the very late event.
