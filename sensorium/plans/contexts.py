@@ -201,16 +201,22 @@ def context_documents(ctx: DataFrame) -> DataFrame:
     return ctx.select("user_id", "context_id", utc_day(F.col("bucket_start")).alias("day"), doc.alias("doc"))
 
 
-def write_context_documents(docs: DataFrame, path: str) -> None:
+def write_context_documents(docs: DataFrame, path: str, files_per_day: int = 16,
+                            max_records_per_file: int = 1_000_000) -> None:
     """Write JSON lines partitioned by UTC day; only the days present are replaced.
 
-    Rows are clustered by day first so each day folder gets few files.
+    Rows are clustered by (day, salt) with ``files_per_day`` salts, so a day is
+    written by at most that many tasks: few files per folder, yet a day holding a
+    third of all contexts is still split over several tasks. Files are capped at
+    ``max_records_per_file`` rows.
     """
+    salt = F.pmod(F.xxhash64("user_id", "context_id"), F.lit(files_per_day))
     (
-        docs.select("day", "doc")
-        .repartition("day")
+        docs.repartition("day", salt)
+        .select("day", "doc")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("day")
         .text(path)
     )
