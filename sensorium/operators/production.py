@@ -18,14 +18,26 @@ from sensorium.operators.answers import call_failed, confidence_field, labels_fi
 from sensorium.schemas import AUDIO, LOCATION, VISION, Modality
 
 
-def _answer_events(media: DataFrame, responses: DataFrame, modality: Modality, kind: str) -> DataFrame:
+def _answer_events(media: DataFrame, responses: DataFrame, modality: Modality, kind: str,
+                   within: str | None = None) -> DataFrame:
     """Counted answers of ``kind`` about listed files of the modality, with verdict and event fields.
 
-    Only file metadata meets the answers: content never enters the join.
+    Only file metadata meets the answers: content never enters the join. On
+    streams, ``within`` (such as ``"2 hours"``) promises that an answer arrives no
+    further than that from its file's modification time; both sides then carry
+    watermarks and the join a time range, so Spark can evict join state.
     """
-    files = media.select(F.col("path").alias("media_path"), "modification_time")
+    files = media.select(F.col("path").alias("file_path"), "modification_time")
     answers = responses.where((F.col("kind") == kind) & ~call_failed(F.col("error"), F.col("raw")))
-    joined = answers.select("response_id", "media_path", "raw").join(files, "media_path")
+    answers = answers.select("response_id", "media_path", "raw", "received_at")
+    condition = F.col("media_path") == F.col("file_path")
+    if within:
+        files = files.withWatermark("modification_time", within)
+        answers = answers.withWatermark("received_at", within)
+        condition = condition & F.expr(
+            f"received_at BETWEEN modification_time - INTERVAL {within} AND modification_time + INTERVAL {within}"
+        )
+    joined = answers.join(files, condition).drop("file_path", "received_at")
     joined = J.with_parsed(joined, "doc", F.col("raw"))
     text_name, labels_name, ref_name = (
         ("scene_description", "objects", "media_ref") if modality is VISION else ("transcript", "keywords", "audio_ref")
@@ -57,9 +69,9 @@ def _answer_events(media: DataFrame, responses: DataFrame, modality: Modality, k
     )
 
 
-def vision_answers(images: DataFrame, responses: DataFrame) -> DataFrame:
+def vision_answers(images: DataFrame, responses: DataFrame, within: str | None = None) -> DataFrame:
     """Every counted image-description answer with its verdict; accepted rows are vision events."""
-    return _answer_events(images, responses, VISION, "describe_image")
+    return _answer_events(images, responses, VISION, "describe_image", within)
 
 
 def audio_answers(clips: DataFrame, responses: DataFrame) -> DataFrame:

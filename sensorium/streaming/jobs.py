@@ -205,34 +205,52 @@ def read_once(spark: SparkSession, table: str, key: str) -> DataFrame:
     return latest(read_batches(spark, table), [key])
 
 
-def vision_event_stream(files: DataFrame, responses: DataFrame) -> DataFrame:
-    """Vision events as images and answers arrive, in either order (a stream-stream inner join)."""
+def vision_event_stream(files: DataFrame, responses: DataFrame, within: str | None = None) -> DataFrame:
+    """Vision events as images and answers arrive, in either order (a stream-stream inner join).
+
+    Without ``within`` the join keeps every file and answer in state, since an
+    answer may come at any time; with it, state older than the bound is evicted.
+    """
     images = files.select("path", "modification_time", media_kind(F.col("path")).alias("kind")).where(
         F.col("kind") == "image"
     )
-    verdicts = vision_answers(images, responses)
+    verdicts = vision_answers(images, responses, within)
     return verdicts.where(F.col("reason").isNull()).select(*event_columns(VISION, "response_id"))
 
 
-def start_vision_events(files: DataFrame, responses: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
-    return _start(vision_event_stream(files, responses), checkpoint, batch_writer(table), **kw)
+def start_vision_events(files: DataFrame, responses: DataFrame, table: str, checkpoint: str,
+                        within: str | None = None, **kw) -> StreamingQuery:
+    return _start(vision_event_stream(files, responses, within), checkpoint, batch_writer(table), **kw)
+
 
+def decision_stream(situations: DataFrame, responses: DataFrame, within: str | None = None) -> DataFrame:
+    """Validated decisions as situations and answers arrive, in either order (a stream-stream inner join).
 
-def decision_stream(situations: DataFrame, responses: DataFrame) -> DataFrame:
-    """Validated decisions as situations and answers arrive, in either order (a stream-stream inner join)."""
+    ``within`` (such as ``"1 hour"``) promises that an answer arrives no further
+    than that from its situation; watermarks and a time range then let Spark
+    evict join state. Without it, state is kept for every situation and answer.
+    """
     answers = with_doc(responses.where(F.col("kind") == "decide_action"))
     checked = answers.select(
-        "response_id", "situation_id", *decision_columns(F.col("error"), F.col("raw"), F.col("doc"))
+        "response_id", "situation_id", "received_at", *decision_columns(F.col("error"), F.col("raw"), F.col("doc"))
     )
-    owners = situations.select(F.col("situation_id").alias("sid"), "user_id")
-    joined = checked.join(owners, checked["situation_id"] == owners["sid"])
+    owners = situations.select(F.col("situation_id").alias("sid"), "user_id", F.col("received_at").alias("situation_at"))
+    condition = F.col("situation_id") == F.col("sid")
+    if within:
+        checked = checked.withWatermark("received_at", within)
+        owners = owners.withWatermark("situation_at", within)
+        condition = condition & F.expr(
+            f"received_at BETWEEN situation_at - INTERVAL {within} AND situation_at + INTERVAL {within}"
+        )
+    joined = checked.join(owners, condition)
     return joined.select(
         "response_id", "situation_id", "user_id", "should_act", "decision", "action_type",
         "priority", "confidence", "reason", "message", "error",
     )
 
 
-def start_decisions(situations: DataFrame, responses: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
+def start_decisions(situations: DataFrame, responses: DataFrame, table: str, checkpoint: str,
+                    within: str | None = None, **kw) -> StreamingQuery:
     """Decisions to ``table``; invalid answers also go to ``table + '_quarantine'``."""
     sink = multi_writer(
         {
@@ -240,7 +258,7 @@ def start_decisions(situations: DataFrame, responses: DataFrame, table: str, che
             "quarantine": (table + "_quarantine", lambda b: b.where(F.col("error").isNotNull())),
         }
     )
-    return _start(decision_stream(situations, responses), checkpoint, sink, **kw)
+    return _start(decision_stream(situations, responses, within), checkpoint, sink, **kw)
 
 
 __all__ = [
