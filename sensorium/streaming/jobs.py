@@ -51,6 +51,11 @@ def _start(df: DataFrame, checkpoint: str, sink, output_mode: str = "append", av
 # Topic decoding ---------------------------------------------------------------
 
 
+def topic_records(records: Mapping[str, DataFrame]) -> DataFrame:
+    """The three topics' records in one stream, tagged with their topic (table name)."""
+    return union_all([records[m.name].withColumn("topic", F.lit(m.table)) for m in MODALITIES])
+
+
 def decode_stream(records: Mapping[str, DataFrame]) -> DataFrame:
     """Every delivered record of the three topics with topic (table name), position, status and reason."""
     frames = []
@@ -66,16 +71,77 @@ def decode_stream(records: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
+def _decode_batch(base: str):
+    """A ``foreachBatch`` function decoding one micro-batch of raw records into three logs.
+
+    ``verdicts`` holds every record's status; ``accepted/<topic>`` the decoded
+    events with their position; ``quarantine/<topic>`` the rejected records as
+    stored, with their reason. Each batch replaces only its own folders.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for m in MODALITIES:
+                decoded = decode_records(batch.where(F.col("topic") == m.table).drop("topic"), m).persist()
+                try:
+                    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+                    decoded.select(
+                        "msg_id", "partition", "offset", "user_id", "event_time", status.alias("status"), "reason",
+                    ).write.mode("overwrite").parquet(f"{base}/verdicts/topic={m.table}/batch_id={batch_id}")
+                    decoded.where(F.col("reason").isNull()).select(
+                        "msg_id", "partition", "offset", "user_id", "event_time", *[f.name for f in m.fields]
+                    ).write.mode("overwrite").parquet(f"{base}/accepted/{m.table}/batch_id={batch_id}")
+                    decoded.where(F.col("reason").isNotNull()).select(
+                        "msg_id", "msg_key", "partition", "offset", "broker_ts", "value", "user_id", "reason"
+                    ).write.mode("overwrite").parquet(f"{base}/quarantine/{m.table}/batch_id={batch_id}")
+                finally:
+                    decoded.unpersist()
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def start_decode(records: Mapping[str, DataFrame], table: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Log every record's verdict; the table view keeps one row per (topic, msg_id)."""
-    return _start(decode_stream(records), checkpoint, batch_writer(table), **kw)
+    """Decode the topics as they arrive into verdict, accepted-event and quarantine logs under ``table``.
+
+    The stream itself is stateless; deduplication happens in the views, which
+    keep each message's copy at the lowest (partition, offset), so redeliveries
+    and late copies never produce a second row, across restarts too.
+    """
+    return _start(topic_records(records), checkpoint, _decode_batch(table), **kw)
 
 
 def read_decode(spark: SparkSession, table: str) -> DataFrame:
     """One final row per (topic, msg_id): the verdict of its copy at the lowest (partition, offset)."""
-    rows = read_batches(spark, table)
-    best = first_by(rows, ["topic", "msg_id"], F.struct("partition", "offset"))
-    return best.select("topic", "msg_id", "status", "reason")
+    return read_decode_positions(spark, table).select("topic", "msg_id", "status", "reason")
+
+
+def read_accepted(spark: SparkSession, table: str, modality) -> DataFrame:
+    """Accepted events of one topic, one per message, as the batch decode gives them."""
+    verdicts = read_decode_positions(spark, table).where(
+        (F.col("topic") == modality.table) & (F.col("status") == "accepted")
+    )
+    events = read_batches(spark, f"{table}/accepted/{modality.table}").drop("batch_id")
+    kept = events.join(verdicts.select("msg_id", "partition", "offset"), ["msg_id", "partition", "offset"], "left_semi")
+    return kept.dropDuplicates(["msg_id"]).select("msg_id", "user_id", "event_time", *[f.name for f in modality.fields])
+
+
+def read_quarantine(spark: SparkSession, table: str, modality) -> DataFrame:
+    """Rejected messages of one topic: the counted copy as stored, with its reason."""
+    verdicts = read_decode_positions(spark, table).where(
+        (F.col("topic") == modality.table) & (F.col("status") == "rejected")
+    )
+    rows = read_batches(spark, f"{table}/quarantine/{modality.table}").drop("batch_id")
+    kept = rows.join(verdicts.select("msg_id", "partition", "offset"), ["msg_id", "partition", "offset"], "left_semi")
+    return kept.dropDuplicates(["msg_id"])
+
+
+def read_decode_positions(spark: SparkSession, table: str) -> DataFrame:
+    """Each message's verdict row from its copy at the lowest (partition, offset)."""
+    rows = read_batches(spark, f"{table}/verdicts").drop("batch_id").withColumn("topic", F.col("topic").cast("string"))
+    return first_by(rows, ["topic", "msg_id"], F.struct("partition", "offset"))
 
 
 # Context fusion ---------------------------------------------------------------
@@ -267,7 +333,9 @@ __all__ = [
     "fusion_stream",
     "print_contexts",
     "read_contexts",
+    "read_accepted",
     "read_decode",
+    "read_quarantine",
     "read_once",
     "read_revision_counts",
     "read_throughput",
