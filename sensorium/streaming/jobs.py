@@ -22,6 +22,7 @@ from sensorium.operators.decode import accepted_events, decode_records, user_of
 from sensorium.operators.fusion import align, fused_columns, nest, union_all
 from sensorium.operators.production import event_columns, vision_answers
 from sensorium.schemas import BUCKET_SECONDS, MODALITIES, VISION, WATERMARK_DELAY
+from sensorium.sources.topics import event_json
 from sensorium.streaming.sinks import batch_writer, first_by, latest, multi_writer, read_batches
 
 
@@ -271,22 +272,41 @@ def read_once(spark: SparkSession, table: str, key: str) -> DataFrame:
     return latest(read_batches(spark, table), [key])
 
 
-def vision_event_stream(files: DataFrame, responses: DataFrame, within: str | None = None) -> DataFrame:
-    """Vision events as images and answers arrive, in either order (a stream-stream inner join).
+def vision_answer_stream(files: DataFrame, responses: DataFrame, within: str | None = None) -> DataFrame:
+    """Verdicts of image-description answers as images and answers arrive, in either order.
 
-    Without ``within`` the join keeps every file and answer in state, since an
-    answer may come at any time; with it, state older than the bound is evicted.
+    A stream-stream inner join on the image path. Without ``within`` the join
+    keeps every file and answer in state, since an answer may come at any time;
+    with it, state older than the bound is evicted.
     """
     images = files.select("path", "modification_time", media_kind(F.col("path")).alias("kind")).where(
         F.col("kind") == "image"
     )
-    verdicts = vision_answers(images, responses, within)
+    return vision_answers(images, responses, within)
+
+
+def vision_event_stream(files: DataFrame, responses: DataFrame, within: str | None = None) -> DataFrame:
+    """Vision events from accepted answers, as images and answers arrive."""
+    verdicts = vision_answer_stream(files, responses, within)
     return verdicts.where(F.col("reason").isNull()).select(*event_columns(VISION, "response_id"))
 
 
 def start_vision_events(files: DataFrame, responses: DataFrame, table: str, checkpoint: str,
                         within: str | None = None, **kw) -> StreamingQuery:
-    return _start(vision_event_stream(files, responses, within), checkpoint, batch_writer(table), **kw)
+    """Write accepted vision events to ``table``, publish them as camera-topic messages
+    (JSON, keyed by user) to ``table + '_messages'``, and quarantine rejected answers
+    with their reason to ``table + '_quarantine'``."""
+    events = event_columns(VISION, "response_id")
+    sink = multi_writer(
+        {
+            "events": (table, lambda b: b.where(F.col("reason").isNull()).select(*events)),
+            "messages": (table + "_messages",
+                         lambda b: event_json(b.where(F.col("reason").isNull()), VISION, keep=("response_id",))),
+            "quarantine": (table + "_quarantine",
+                           lambda b: b.where(F.col("reason").isNotNull()).select("response_id", "media_path", "reason")),
+        }
+    )
+    return _start(vision_answer_stream(files, responses, within), checkpoint, sink, **kw)
 
 
 def decision_stream(situations: DataFrame, responses: DataFrame, within: str | None = None) -> DataFrame:
@@ -347,5 +367,6 @@ __all__ = [
     "start_vision_events",
     "throughput_stream",
     "urgent_alert_stream",
+    "vision_answer_stream",
     "vision_event_stream",
 ]
