@@ -12,6 +12,7 @@ from sensorium.operators.fusion import align, fuse, union_all
 from sensorium.operators.production import audio_answers, event_columns, location_fixes, vision_answers
 from sensorium.schemas import AUDIO, LOCATION, VISION
 from sensorium.session import ensure_utc, read_table
+from sensorium.sources.topics import event_json, publish_files
 
 
 def media_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,3 +192,22 @@ FROM f
 WHERE sfx IN ('jpg', 'jpeg', 'png', 'webp', 'mp3', 'wav', 'm4a', 'flac', 'ogg')
 GROUP BY 1, 2, 3
 """
+
+
+def run_media_to_contexts(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The full producer-to-consumer run under ``out``, returning the context table.
+
+    Writes each modality's events as broker messages (JSON, keyed by user) to
+    ``out/topics/<topic>``, the rejected answers and fixes to ``out/quarantine``,
+    and the contexts fused from the produced events to ``out/contexts``.
+    """
+    for modality, events in (
+        (VISION, vision_event_production(spark, folder)),
+        (AUDIO, audio_event_production(spark, folder)),
+        (LOCATION, location_event_production(spark, folder)),
+    ):
+        publish_files(event_json(events, modality), f"{out}/topics/{modality.topic}")
+    rejected_answers(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine/answers")
+    rejected_fixes(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine/fixes")
+    media_to_contexts(spark, folder).write.mode("overwrite").parquet(f"{out}/contexts")
+    return spark.read.parquet(f"{out}/contexts")

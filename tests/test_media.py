@@ -102,3 +102,15 @@ def test_rejected_fixes_complete_the_events(spark):
     bad = {r.fix_id for r in media.rejected_fixes(spark, folder).collect()}
     everything = {r.fix_id for r in spark.read.parquet(f"{folder}/gps_fixes.parquet").collect()}
     assert bad and not good & bad and good | bad == everything
+
+
+def test_media_run_publishes_quarantines_and_fuses(spark, scratch):
+    folder = data_dir("odd")
+    out = os.path.join(scratch, "run")
+    contexts = media.run_media_to_contexts(spark, folder, out)
+    direct = media.media_to_contexts(spark, folder)
+    cols = [c for c in direct.columns if c != "created_at"]
+    assert sorted(map(str, contexts.select(*cols).collect())) == sorted(map(str, direct.select(*cols).collect()))
+    published = spark.read.json(f"{out}/topics/video_stream").count()
+    assert published == media.vision_event_production(spark, folder).count()
+    assert spark.read.parquet(f"{out}/quarantine/fixes").count() == media.rejected_fixes(spark, folder).count()
