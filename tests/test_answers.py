@@ -178,3 +178,13 @@ def test_rejected_answers_complete_the_events(spark):
     ids = [r.response_id for r in rejected]
     assert len(ids) == len(set(ids))
     assert set(ids) | produced == counted and not set(ids) & produced
+
+
+def test_decision_run_writes_per_user_and_quarantines(spark, scratch):
+    folder = data_dir("odd")
+    out = f"{scratch}/decisions"
+    written = decisions.run_decision_job(spark, folder, out)
+    direct = decisions.decision_job(spark, folder)
+    assert sorted(map(str, written.collect())) == sorted(map(str, direct.collect()))
+    bad = spark.read.parquet(f"{out}/quarantine/answers")
+    assert bad.count() == direct.where(F.col("error").isNotNull()).count() > 0
