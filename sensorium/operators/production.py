@@ -29,7 +29,7 @@ def _answer_events(media: DataFrame, responses: DataFrame, modality: Modality, k
     """
     files = media.select(F.col("path").alias("file_path"), "modification_time")
     answers = responses.where((F.col("kind") == kind) & ~call_failed(F.col("error"), F.col("raw")))
-    answers = answers.select("response_id", "media_path", "raw", "received_at")
+    answers = answers.select("response_id", "media_path", "raw", *(["received_at"] if within else []))
     condition = F.col("media_path") == F.col("file_path")
     if within:
         files = files.withWatermark("modification_time", within)
