@@ -66,8 +66,12 @@ def top_objects_by_place(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     aggregated counts, one row per distinct object at a place, are ranked.
     """
     ctx = context_fusion_batch(spark, folder)
+    # Only contexts with a place and objects can count; filter before the Python fold.
+    candidates = ctx.where(F.col("location.place_label").isNotNull() & (F.size("vision.objects") > 0))
     pairs = (
-        ctx.select(fold_label(F.col("location.place_label")).alias("place"), fold_labels(F.col("vision.objects")).alias("objs"))
+        candidates.select(
+            fold_label(F.col("location.place_label")).alias("place"), fold_labels(F.col("vision.objects")).alias("objs")
+        )
         .where(F.col("place").isNotNull() & (F.length("place") > 0))
         .select("place", F.explode("objs").alias("object"))
     )
