@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm import decontamination, language, mixing, pii, quality, simhash, toxicity
+from sensorium.llm import decontamination, html, language, mixing, pii, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS[:4])),
         F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = html.extract(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
