@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm import decontamination, html, language, mixing, pii, quality, simhash, toxicity
+from sensorium.llm import decontamination, html, katz, language, mixing, pii, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = html.extract(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a bigram model learned outside the held-out fold."""
+    scored = katz.score_texts(_table(spark, folder, "documents"), ~held_out(7, 2))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ SLOTS = 1 << 22
 #: Texts that must share a slot before it gets a weight.
 LEAST_DOCUMENTS = 4
 PRIOR = 5
-_WORDS_KEPT = 1_000_000
+_WORDS_KEPT = 400_000
 
 #: Lower case; sentence ends become line breaks, other ASCII marks spaces. Length stays the same.
 _FOLD = bytes(
@@ -74,7 +75,7 @@ def fit(texts: list[bytes], labels: np.ndarray, steps: int = 80, rate: float = 0
     share = float(labels.mean()) if len(labels) else 0.0
     if not words or share in (0.0, 1.0):
         return NoisyOr(np.zeros(SLOTS, np.float32), -30.0, -math.log(1 - min(max(share, 1e-4), 0.999)))
-    table = np.array([slots(w) for w in vocabulary], np.int32)
+    table = np.fromiter(chain.from_iterable(map(slots, vocabulary)), np.int32).reshape(len(vocabulary), -1)
     holders, toxic = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
     for found, label in zip(seen, labels.tolist(), strict=True):
         held = np.unique(table[found])
