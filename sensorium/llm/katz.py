@@ -80,14 +80,14 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, local), np.uint64, len(local)).view(np.int64)
             yield pa.record_batch(
                 [pa.array([number]), pa.array([batch.column(0).slice(start, stop - start).to_pylist()], pa.list_(pa.int64())), pa.array([train.tolist()]),
-                 pa.array([size]), pa.array([flat]), pa.array([hashes]), pa.array([counts])],
+                 pa.array([size]), pa.array([_pack(flat)]), pa.array([hashes]), pa.array([counts])],
                 ["block", "ids", "train", "sizes", "tokens", "words", "counts"],
             )
             number += 1
             start = stop
 
 
-_BLOCK = "block long, ids array<long>, train array<boolean>, sizes array<long>, tokens array<int>, words array<long>, counts array<long>"
+_BLOCK = "block long, ids array<long>, train array<boolean>, sizes array<long>, tokens binary, words array<long>, counts array<long>"
 
 
 def _scatter(parts: int, total: int):
@@ -99,7 +99,8 @@ def _scatter(parts: int, total: int):
             for row in range(batch.num_rows):
                 block, train, size, tokens, number, count = (batch.column(k)[row] for k in range(6))
                 as_array = lambda v: v.values.to_numpy(zero_copy_only=False)
-                tokens, size, train, number, count = map(as_array, (tokens, size, train, number, count))
+                size, train, number, count = map(as_array, (size, train, number, count))
+                tokens = _unpack(tokens.as_py(), int(size.sum()))
                 before = np.r_[0, tokens[:-1]]
                 text = np.repeat(np.arange(len(size)), size)
                 v, w = number[before], number[tokens]
@@ -191,7 +192,8 @@ def _finish(total: int, distinct: int, pair_factors: np.ndarray):
         for batch in batches:
             for row in range(batch.num_rows):
                 block, ids, train, size, tokens, count, parts = (batch.column(k)[row] for k in range(7))
-                tokens, size, count = (x.values.to_numpy(zero_copy_only=False) for x in (tokens, size, count))
+                size, count = (x.values.to_numpy(zero_copy_only=False) for x in (size, count))
+                tokens = _unpack(tokens.as_py(), int(size.sum()))
                 starts = np.r_[0, np.cumsum(size)[:-1]]
                 c = count[tokens]
                 before = count[np.r_[0, tokens[:-1]]]
@@ -246,7 +248,7 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
         .select("block", F.col("w.number").alias("number"), F.col("w.count").alias("count")), "numbers",
     )
     numbered = blocks.join(known, "block")
-    tokens = blocks.select(F.sum(F.size("tokens"))).first()[0] or 0
+    tokens = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     parts = max(1, math.ceil(tokens / PART_WORDS))
     counted = stored(
         numbered.select("block", "train", "sizes", "tokens", "number", "count").mapInArrow(_scatter(parts, total), _SCATTERED)
