@@ -53,11 +53,15 @@ def fold_label(c: Column) -> Column:
 def fold_labels(labels: Column) -> Column:
     """Fold each label (NFC, stripped, lower case), drop blanks and keep each once.
 
-    The array is joined with a separator that cannot occur in text, normalised in
+    The array is joined with a separator, which is escaped inside labels, normalised in
     one vectorised call and split again, so the Python step sees one value per row.
     """
-    sep = "\u0000"
-    joined = nfc(F.array_join(labels, sep))
-    parts = F.when(F.size(labels) > 0, F.split(joined, sep, -1)).otherwise(F.array().cast("array<string>"))
+    sep, mark = "\u0000", "\u0001"
+    escaped = F.transform(labels, lambda s: F.replace(F.replace(s, F.lit(mark), F.lit(mark + "1")), F.lit(sep), F.lit(mark + "0")))
+    joined = nfc(F.array_join(escaped, sep))
+    restored = F.transform(
+        F.split(joined, sep, -1), lambda s: F.replace(F.replace(s, F.lit(mark + "0"), F.lit(sep)), F.lit(mark + "1"), F.lit(mark))
+    )
+    parts = F.when(F.size(labels) > 0, restored).otherwise(F.array().cast("array<string>"))
     folded = F.filter(F.transform(parts, _fold), lambda s: s.isNotNull() & (F.length(s) > 0))
     return F.array_distinct(folded)

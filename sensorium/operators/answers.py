@@ -15,6 +15,9 @@ from sensorium.functions.text import clean_labels, strip_space
 from sensorium.schemas import ACTION_TYPES, ALERT_URGENCIES, DECISION_FIELDS, DECISIONS, PRIORITIES
 
 
+#: A decimal number as text. Casts also take forms such as 1d, 0.9f and 0x1p-1, which are no confidence.
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 def call_failed(error: Column, raw: Column) -> Column:
     return error.isNotNull() | raw.isNull()
 
@@ -48,10 +51,11 @@ def confidence_field(doc: Column, name: str = "confidence") -> tuple[Column, Col
     """
     v = J.field(doc, name)
     t = J.json_type(v)
+    text = strip_space(F.try_variant_get(v, "$", "string"))
     value = (
         F.when(J.is_number(t), F.try_variant_get(v, "$", "double"))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when(t == "STRING", strip_space(F.try_variant_get(v, "$", "string")).try_cast("double"))
+        .when(t == "STRING", F.when(text.rlike(_DECIMAL), text.try_cast("double")))
     )
     ok = value.isNotNull() & ~F.isnan(value)
     clamped = F.greatest(F.lit(0.0), F.least(F.lit(1.0), value))

@@ -31,24 +31,35 @@ def infer(
     keep: Sequence[str],
     answer_col: str = "raw",
     error_col: str = "error",
+    failed_col: str | None = None,
 ) -> DataFrame:
-    """``keep`` columns plus the model's answer and the call error of each row."""
+    """``keep`` columns plus the model's answer and the call error of each row.
+
+    ``failed_col`` holds the error of an earlier call that should have made the request. Such a row is not sent to the
+    model; it keeps that error, so that every input row has one outcome.
+    """
     schema = StructType([df.schema[c] for c in keep] + [StructField(answer_col, StringType()), StructField(error_col, StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
         for pdf in batches:
             answers, errors = [], []
-            for request in pdf[request_col]:
+            earlier = pdf[failed_col] if failed_col else [None] * len(pdf)
+            for request, failed in zip(pdf[request_col], earlier, strict=True):
+                if failed is not None:
+                    answers.append(None)
+                    errors.append(failed)
+                    continue
                 try:
                     answers.append(model(request))
                     errors.append(None)
                 except Exception as exc:
                     answers.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             out = pdf[list(keep)].copy()
             out[answer_col] = answers
             out[error_col] = errors
             yield out
 
-    return df.select(*dict.fromkeys([*keep, request_col])).mapInPandas(run, schema)
+    needed = [*keep, request_col, *([failed_col] if failed_col else [])]
+    return df.select(*dict.fromkeys(needed)).mapInPandas(run, schema)

@@ -159,8 +159,8 @@ def transcript_search(spark: SparkSession, folder: str, term: str = "keys") -> D
     """Spoken events whose transcript holds ``term`` as a whole word, case-insensitively."""
     ensure_utc(spark)
     events = decoded_events(spark, folder, AUDIO)
-    quoted = term.lower().replace("\\", "\\\\")
-    pattern = rf"(?<![\p{{L}}\p{{N}}])\Q{quoted}\E(?![\p{{L}}\p{{N}}])"
+    # Lower case also keeps the end mark of the quotation, \E, out of the term.
+    pattern = rf"(?<![\p{{L}}\p{{N}}])\Q{term.lower()}\E(?![\p{{L}}\p{{N}}])"
     return events.where(F.lower(F.col("transcript")).rlike(pattern)).select(
         "msg_id", "user_id", "event_time", "transcript"
     )
@@ -205,18 +205,14 @@ def context_documents(ctx: DataFrame) -> DataFrame:
     return ctx.select("user_id", "context_id", utc_day(F.col("bucket_start")).alias("day"), doc.alias("doc"))
 
 
-def write_context_documents(docs: DataFrame, path: str, files_per_day: int = 16,
-                            max_records_per_file: int = 1_000_000) -> None:
+def write_context_documents(docs: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Write JSON lines partitioned by UTC day; only the days present are replaced.
 
-    Rows are clustered by (day, salt) with ``files_per_day`` salts, so a day is
-    written by at most that many tasks: few files per folder, yet a day holding a
-    third of all contexts is still split over several tasks. Files are capped at
-    ``max_records_per_file`` rows.
+    Rows are clustered by day, and Spark splits a large day over as many write tasks as its
+    size asks for. Files are capped at ``max_records_per_file`` rows.
     """
-    salt = F.pmod(F.xxhash64("user_id", "context_id"), F.lit(files_per_day))
     (
-        docs.repartition("day", salt)
+        docs.hint("rebalance", "day")
         .select("day", "doc")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -70,9 +70,12 @@ def screen_image_hazards(spark: SparkSession, folder: str, model_factory: Factor
 
 
 def screen_audio_hazards(spark: SparkSession, folder: str, transcriber: Factory, model_factory: Factory) -> DataFrame:
-    """Child-safety alerts for every clip, judged from its transcript alone."""
-    texts = transcribe_audio(spark, folder, transcriber).where(F.col("error").isNull())
-    answers = with_doc(infer(texts, model_factory, "raw_transcript", keep=["path", "user_id"]))
+    """Child-safety alerts for every clip, judged from its transcript alone.
+
+    A clip whose transcription failed is an error row (``call_failed``), never an all-clear and never missing.
+    """
+    texts = transcribe_audio(spark, folder, transcriber).withColumnRenamed("error", "failed")
+    answers = with_doc(infer(texts, model_factory, "raw_transcript", keep=["path", "user_id"], failed_col="failed"))
     return answers.select("path", "user_id", *alert_columns(F.col("error"), F.col("raw"), F.col("doc")))
 
 

@@ -5,7 +5,7 @@ import json
 
 import brute
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 from pyspark.sql import functions as F
 
 from sensorium.operators.answers import decision_columns, with_doc

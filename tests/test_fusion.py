@@ -7,7 +7,7 @@ import unicodedata
 
 import brute
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
 from sensorium.functions.media import day_folder, owner
 from sensorium.operators.fusion import align, fuse, union_all

@@ -6,7 +6,7 @@ import os
 
 import brute
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
 from sensorium.plans import media
 from sensorium.sources.media import scan_media

@@ -6,7 +6,7 @@ import datetime as dt
 
 import duckdb
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
 from sensorium.plans import media, topics
 

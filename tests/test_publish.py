@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 from pyspark.sql import functions as F
 
 from sensorium.operators.decode import accepted_events, decode_topic

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import brute
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
 from sensorium.plans import contexts, decisions, topics
 from sensorium.schemas import AUDIO, LOCATION, MODALITIES, VISION

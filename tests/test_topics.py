@@ -4,7 +4,7 @@ import datetime as dt
 
 import brute
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 from pyspark.sql import functions as F
 
 from sensorium.operators.decode import decode_topic
