@@ -5,11 +5,11 @@ words never seen there, in proportion to their discounted unigram probability, s
 
     P(w | v) = d(c(v w)) c(v w) / c(v)   if the pair was seen, else   a(v) P(w)
 
-Texts are encoded once, in blocks of about a million words that number their words locally. Only the
-distinct words of a block travel to be counted. Then every pair of neighbours goes to the part of its first word
-(a very frequent first word is spread by the second), where pairs are counted and looked up at once. The
-sums that come back are linear in the logarithms of the discounts, which are known only after all pairs are
-counted. The tables of words and of parts lie in the checkpoint folder, so a lost executor repeats one step at most.
+Texts are encoded once, in blocks of about a million words. A block asks for its distinct words, each at the part of
+its hash, and learns their numbers and counts. Then it asks for its distinct pairs of neighbours at the part of
+their first word (a very frequent first word is spread by the second), and learns how often each was seen. So a word
+or pair costs one entry per block, however frequent it is. The blocks and the answers lie in the checkpoint folder, so
+a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from sensorium.llm.lineage import ensure_checkpoint_folder
 
 BLOCK_WORDS = 1 << 20
 PART_WORDS = 1_500_000
+#: At most so many contexts are frequent enough to be spread over parts; their weights go to every task.
+SPREAD_CONTEXTS = 500_000
 #: Counts above this are not discounted.
 LARGEST_DISCOUNTED = 5
 _K = LARGEST_DISCOUNTED
@@ -51,17 +53,21 @@ def discounts(numbers: list[float]) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes, equal places of all numbers together."""
-    return pa.compress(np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+    """Eight-byte numbers as compressed bytes, equal places of all numbers together."""
+    return pa.compress(np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(data: bytes, n: int) -> np.ndarray:
+def _unpack(data: bytes, n: int, kind: type = np.int64) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
+
+
+def _steps(values: np.ndarray) -> np.ndarray:
+    return np.diff(values, prepend=0)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks: ids, training flags and token counts of the texts, local word numbers, and the local words' hashes and counts."""
+    """Blocks: ids, training flags and token counts of the texts; tokens as places in the block's words; the words' hashes in order, and counts."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         texts, start = batch.column(2), 0
@@ -74,141 +80,173 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(len(words) + 1)
                 n += sizes[-1]
                 stop += 1
-            flat, size = np.concatenate(tokens), np.array(sizes, np.int64)
-            train = batch.column(1).slice(start, stop - start).to_numpy(zero_copy_only=False).astype(bool)
-            counts = np.bincount(flat[np.repeat(train, size)], minlength=len(local))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, local), np.uint64, len(local)).view(np.int64)
-            yield pa.record_batch(
-                [pa.array([number]), pa.array([batch.column(0).slice(start, stop - start).to_pylist()], pa.list_(pa.int64())), pa.array([train.tolist()]),
-                 pa.array([size]), pa.array([_pack(flat)]), pa.array([hashes]), pa.array([counts])],
-                ["block", "ids", "train", "sizes", "tokens", "words", "counts"],
-            )
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, local), np.uint64, len(local))
+            order = np.argsort(hashes)
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            flat = place[np.concatenate(tokens)]
+            ids, train = (batch.column(k).slice(start, stop - start).to_pylist() for k in range(2))
+            counts = np.bincount(flat[np.repeat(train, sizes)], minlength=len(order))
+            row = {"block": number, "ids": ids, "train": train, "sizes": sizes, "tokens": _pack(flat), "n": len(order), "words": _pack(hashes[order]), "counts": _pack(counts)}
+            yield pa.RecordBatch.from_pylist([row], _BLOCK)
             number += 1
             start = stop
 
 
-_BLOCK = "block long, ids array<long>, train array<boolean>, sizes array<long>, tokens binary, words array<long>, counts array<long>"
+_BLOCK = pa.schema([
+    ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())),
+    ("tokens", pa.binary()), ("n", pa.int64()), ("words", pa.binary()), ("counts", pa.binary()),
+])
+
+
+def _questions(block: int, edges: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part that has entries of the block. The first column ascends in a part and travels as steps."""
+    parts = np.flatnonzero(np.diff(edges))
+    cut = [slice(edges[p], edges[p + 1]) for p in parts]
+    packed = [[_pack(x[s]) for s in cut] for x in columns[1:]]
+    return pa.record_batch(
+        [pa.array(parts), pa.array([block] * len(parts), pa.int64()), pa.array(np.diff(edges)[parts]), pa.array([_pack(_steps(columns[0][s])) for s in cut], pa.binary()),
+         *(pa.array(x, pa.binary()) for x in packed)],
+        ["part", "block", "n", "k0", "k1", "k2", "k3"][: 3 + len(columns)],
+    )
+
+
+def _entries(table: pa.Table, columns: int) -> tuple[list[slice], list[np.ndarray]]:
+    """What all blocks ask of one part: where each block's entries lie, and the entries."""
+    sizes = table["n"].to_pylist()
+    ends = np.cumsum(sizes)
+    found = [[_unpack(b, n) for b, n in zip(table[f"k{k}"].to_pylist(), sizes, strict=True)] for k in range(columns)]
+    return [slice(e - n, e) for n, e in zip(sizes, ends, strict=True)], [np.concatenate([np.cumsum(x) for x in found[0]]), *map(np.concatenate, found[1:])]
 
 
-def _scatter(parts: int, total: int):
-    """Send the neighbours of each block to their parts: contexts, words, the counts of the words, and texts."""
-    spread = max(1000, total // (4 * parts))
+_ANSWERS = "block long, part long, n long, a binary, b binary, context long, sums array<double>"
+_ANSWER = pa.schema([
+    ("block", pa.int64()), ("part", pa.int64()), ("n", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("context", pa.int64()), ("sums", pa.list_(pa.float64())),
+])
 
+
+def _ask_words(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block, train, size, tokens, number, count = (batch.column(k)[row] for k in range(6))
-                as_array = lambda v: v.values.to_numpy(zero_copy_only=False)
-                size, train, number, count = map(as_array, (size, train, number, count))
-                tokens = _unpack(tokens.as_py(), int(size.sum()))
-                before = np.r_[0, tokens[:-1]]
-                text = np.repeat(np.arange(len(size)), size)
-                v, w = number[before], number[tokens]
-                key = np.where(count[before] >= spread, v * 1_000_003 + w, v)
-                part = ((key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)).astype(np.int64) % parts
-                order = np.lexsort((w, v, part))
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                for p in np.flatnonzero(np.diff(edges)):
-                    at = order[edges[p] : edges[p + 1]]
-                    yield pa.record_batch(
-                        [pa.array([int(p)]), pa.array([block.as_py()]), pa.array([len(at)]),
-                         *(pa.array([_pack(x)]) for x in (v[at], w[at], count[tokens[at]], text[at] * 2 + train[text[at]]))],
-                        ["part", "block", "n", "v", "w", "c", "t"],
-                    )
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            hashes, counts = _unpack(row["words"], row["n"], np.uint64), _unpack(row["counts"], row["n"])
+            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            yield _questions(row["block"], np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64)), hashes.view(np.int64), counts)
 
     return run
 
 
-_SCATTERED = "part long, block long, n long, v binary, w binary, c binary, t binary"
+def _number_words(key: tuple, table: pa.Table) -> pa.Table:
+    """For each block the numbers of its words in this part, and their counts in the corpus. One more row sums up
+    the part: occurrences, known words, and words seen 1 to 6 times."""
+    where, (hashes, counts) = _entries(table, 2)
+    words, index = np.unique(hashes.view(np.uint64), return_inverse=True)
+    count = np.bincount(index, counts, len(words)).astype(np.int64)
+    part = key[0].as_py()
+    rows = [
+        {"block": block, "part": part, "n": s.stop - s.start, "a": _pack(_steps(index[s])), "b": _pack(count[index[s]])}
+        for block, s in zip(table["block"].to_pylist(), where, strict=True)
+    ]
+    sums = [count.sum(), (count > 0).sum(), *((count == k).sum() for k in range(1, _K + 2))]
+    return pa.Table.from_pylist([*rows, {"sums": [float(x) for x in sums]}], _ANSWER)
+
+
+class _Block:
+    """A block with what is known of its words. Its distinct pairs stand in the order of their parts, then of their words' numbers."""
+
+    def __init__(self, row: dict, word_parts: int, parts: int, spread: int) -> None:
+        self.sizes = np.array(row["sizes"], np.int64)
+        self.tokens = _unpack(row["tokens"], int(self.sizes.sum()))
+        found = [(a["part"], np.cumsum(_unpack(a["a"], a["n"])), _unpack(a["b"], a["n"])) for a in row["words"]]
+        number = np.concatenate([index * word_parts + part for part, index, _ in found])
+        self.count = np.concatenate([count for *_, count in found])
+        #: The word before each token. The last token is an end, which also stands before the first.
+        self.before = np.roll(self.tokens, 1)
+        key, pair = np.unique(self.before * len(number) + self.tokens, return_inverse=True)
+        v, w = np.divmod(key, len(number))
+        hot = self.count[v] >= spread
+        spot = np.where(hot, number[v] * 1_000_003 + number[w], number[v]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        part = (spot >> np.uint64(33)).astype(np.int64) % parts
+        order = np.lexsort((number[w], number[v], part))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.pair, self.v, self.w, self.hot = place[pair], v[order], w[order], hot[order]
+        self.first, self.second = number[self.v], number[self.w]
+        self.edges = np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def _ask_pairs(*layout: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            block = _Block(row, *layout)
+            seen = np.bincount(block.pair, np.repeat(row["train"], block.sizes), len(block.v)).astype(np.int64)
+            yield _questions(row["block"], block.edges, block.first * 2 + block.hot, block.second, block.count[block.w], seen)
+
+    return run
 
 
 def _probability(count: np.ndarray, total: int, factors: np.ndarray, unseen: float) -> np.ndarray:
     return np.where(count > 0, factors[np.where(count > _K, 0, count)] * count / max(total, 1), unseen)
 
 
-def _count(total: int, factors: np.ndarray, unseen: float):
-    """Count the pairs of one part. Three kinds of rows come back:
-
-    * per block, for each of its texts in this part: its number, how many of its pairs were seen 1 to 5 times, and the sum of log10 counts;
-    * per context: its words by count, the occurrences of more frequent ones, and the probability of all;
-    * per text and context: pairs never seen in training, with the sum of log10 unigram probabilities.
-    """
+def _count_pairs(*unigrams):
+    """For each block, how often its pairs of this part were seen, and the sums of every context that stands in a pair
+    never seen. The sums of a context: its words seen 1 to 6 times, the occurrences of those seen more than 5 times, and
+    the unigram probability of all. Contexts spread over parts get rows of their own, and one row sums up the part."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        sizes = table["n"].to_pylist()
-        v, w, c, t = (np.concatenate([_unpack(b, n) for b, n in zip(table[k].to_pylist(), sizes, strict=True)]) for k in "vwct")
-        train, text = (t & 1).astype(bool), t >> 1
-        source = np.repeat(np.arange(len(sizes)), sizes)
+        where, (v, w, c, n) = _entries(table, 4)
         order = np.lexsort((w, v))
-        first = np.r_[True, (v[order][1:] != v[order][:-1]) | (w[order][1:] != w[order][:-1])]
+        first = np.r_[True, (np.diff(v[order]) != 0) | (np.diff(w[order]) != 0)]
         pair = np.empty(len(v), np.int64)
         pair[order] = np.cumsum(first) - 1
-        seen = np.bincount(pair, train).astype(np.int64)
-        pv, pc = v[order][first], c[order][first]
-        probability = _probability(pc, total, factors, unseen)
-        count = seen[pair]
-        rows: dict[str, list] = {k: [] for k in ("block", "text", "context", "sums")}
-
-        def add(block, text_number, context, sums) -> None:
-            for k, x in zip(rows, (block, text_number, context, sums), strict=True):
-                rows[k].append(x)
-
-        ends = np.cumsum(sizes)
-        for block, start, end in zip(table["block"].to_pylist(), ends - sizes, ends, strict=True):
-            present, place = np.unique(text[start:end], return_inverse=True)
-            number, n = count[start:end], len(present)
-            low = (number > 0) & (number <= _K)
-            by_count = np.bincount(place[low] * _K + number[low] - 1, minlength=n * _K).reshape(n, _K)
-            logs = np.bincount(place, np.log10(np.maximum(number, 1)), n)
-            add(block, None, None, np.column_stack([present, by_count, logs]).ravel())
-        context, index = np.unique(pv, return_inverse=True)
-        known = seen > 0
-        by_context = np.stack(
-            [np.bincount(index, seen == k, len(context)) for k in range(1, _K + 2)]
-            + [np.bincount(index, np.where(seen > _K, seen, 0), len(context)), np.bincount(index, np.where(known, probability, 0), len(context))], 1,
+        seen = np.bincount(pair, n).astype(np.int64)
+        context, index = np.unique(v[order][first], return_inverse=True)
+        total = lambda values: np.bincount(index, values, len(context))
+        sums = np.stack(
+            [*(total(seen == k) for k in range(1, _K + 2)), total(np.where(seen > _K, seen, 0)), total(np.where(seen > 0, _probability(c[order][first], *unigrams), 0))], 1
         )
-        add(None, None, None, by_context.sum(0))
-        new = np.flatnonzero(count == 0)
-        asked = np.isin(context, v[new])
-        for number, sums in zip(context[asked].tolist(), by_context[asked], strict=True):
-            add(None, None, number, sums)
-        blocks = table["block"].to_numpy()
-        logs = np.log10(_probability(c[new], total, factors, unseen))
-        for b, d, number, value in zip(blocks[source[new]].tolist(), text[new].tolist(), v[new].tolist(), logs.tolist(), strict=True):
-            add(b, d, number, [value])
-        return pa.table({
-            "block": pa.array(rows["block"], pa.int64()), "text": pa.array(rows["text"], pa.int64()),
-            "context": pa.array(rows["context"], pa.int64()), "sums": pa.array(rows["sums"], pa.list_(pa.float64())),
-        })
+        rows = []
+        for block, s in zip(table["block"].to_pylist(), where, strict=True):
+            count = seen[pair[s]]
+            asked = np.unique(v[s][(count == 0) & (v[s] % 2 == 0)])
+            rows.append({"block": block, "part": key[0].as_py(), "n": len(count), "a": _pack(count), "context": len(asked), "b": _pack(sums[np.searchsorted(context, asked)].ravel())})
+        spread = context % 2 == 1
+        rows += [{"context": number, "sums": values} for number, values in zip((context[spread] // 2).tolist(), sums[spread].tolist(), strict=True)]
+        return pa.Table.from_pylist([*rows, {"sums": sums.sum(0).tolist()}], _ANSWER)
 
     return run
 
 
-def _finish(total: int, distinct: int, pair_factors: np.ndarray):
-    """Put each text's sums together: the plain add-one score, and the score of the model without its unseen pairs."""
-    logs = np.log10(pair_factors[1:])
+def _backoff(sums: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """log10 of the weight of unseen words after contexts with these sums."""
+    mass = lambda weights: sums[:, :_K] @ (np.arange(1, _K + 1) * weights) + sums[:, _K + 1]
+    count = mass(np.ones(_K))
+    left = np.maximum(1 - mass(factors[1:]) / np.maximum(count, 1), 1e-12) / np.maximum(1 - sums[:, _K + 2], 1e-12)
+    return np.log10(np.where(count > 0, left, 1.0))
+
+
+def _finish(layout: tuple, unigrams: tuple, distinct: int, factors: np.ndarray, contexts: np.ndarray, weights: np.ndarray):
+    total = unigrams[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block, ids, train, size, tokens, count, parts = (batch.column(k)[row] for k in range(7))
-                size, count = (x.values.to_numpy(zero_copy_only=False) for x in (size, count))
-                tokens = _unpack(tokens.as_py(), int(size.sum()))
-                starts = np.r_[0, np.cumsum(size)[:-1]]
-                c = count[tokens]
-                before = count[np.r_[0, tokens[:-1]]]
-                sums = np.zeros((len(size), _K + 1))
-                for part in parts:
-                    found = part.values.to_numpy(zero_copy_only=False).reshape(-1, _K + 2)
-                    sums[found[:, 0].astype(np.int64)] += found[:, 1:]
-                score = sums[:, :_K] @ logs + sums[:, _K] - np.add.reduceat(np.log10(np.maximum(before, 1)), starts)
-                base = np.add.reduceat(np.log10((c + 1) / (total + distinct + 1)), starts)
-                n = len(size)
-                yield pa.record_batch(
-                    [pa.array([block.as_py()] * n), pa.array(np.arange(n)), ids.values, train.values, pa.array(size),
-                     pa.array(np.add.reduceat((c > 0).astype(np.int64), starts)), pa.array(base), pa.array(score)],
-                    ["block", "text", "id", "train", "n_tokens", "n_known", "base_score", "score"],
-                )
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            block = _Block(row, *layout)
+            seen = np.concatenate([_unpack(a["a"], a["n"]) for a in row["pairs"]])
+            asked = np.concatenate([_unpack(a["b"], a["context"] * (_K + 3), np.float64) for a in row["pairs"]]).reshape(-1, _K + 3)
+            new = np.log10(_probability(block.count[block.w], *unigrams))
+            own, spread = (np.flatnonzero((seen == 0) & (block.hot == hot)) for hot in (False, True))
+            new[own] += _backoff(asked, factors)[np.cumsum(_steps(block.first[own] + 1) != 0) - 1]
+            new[spread] += weights[np.searchsorted(contexts, block.first[spread])]
+            known = factors[np.where(seen > _K, 0, seen)] * np.maximum(seen, 1) / np.maximum(block.count[block.v], 1)
+            score = np.where(seen > 0, np.log10(known), new)[block.pair]
+            count = block.count[block.tokens]
+            starts = np.cumsum(block.sizes) - block.sizes
+            of_texts = lambda values: pa.array(np.add.reduceat(values, starts))
+            yield pa.record_batch(
+                [pa.array(row["ids"], pa.int64()), pa.array(row["train"], pa.bool_()), pa.array(block.sizes), of_texts((count > 0).astype(np.int64)),
+                 of_texts(np.log10((count + 1) / (total + distinct + 1))), of_texts(score)],
+                ["id", "train", "n_tokens", "n_known", "base_score", "score"],
+            )
 
     return run
 
@@ -226,51 +264,40 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
     folder = f"{ensure_checkpoint_folder(spark)}/katz-{uuid.uuid4().hex}"
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def summed(answers: DataFrame, n: int) -> list[float]:
+        rows = answers.where("block is null and context is null")
+        return [x or 0 for x in rows.agg(*(F.sum(F.col("sums")[k]) for k in range(n))).first()]
+
+    def by_block(answers: DataFrame, name: str) -> DataFrame:
+        answer = F.struct("part", "n", "a", "b", "context")
+        return answers.where("block is not null").groupBy("block").agg(F.sort_array(F.collect_list(answer)).alias(name))
+
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text).cast("binary").alias("text"))
-    blocks = stored(rows.mapInArrow(_encode, _BLOCK), "blocks")
-    local = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select("block", "place", "w.words", "w.counts")
-    raw = F.monotonically_increasing_id()
+    block = "block long, ids array<long>, train array<boolean>, sizes array<long>, tokens binary, n long, words binary, counts binary"
+    blocks = stored(rows.mapInArrow(_encode, block), "blocks")
+    tokens = F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))
+    word_parts, parts = (max(1, math.ceil((n or 0) / PART_WORDS)) for n in blocks.select(F.sum("n"), tokens).first())
+    question = "part long, block long, n long, k0 binary, k1 binary"
     words = stored(
-        local.groupBy("words").agg(F.sum("counts").alias("count")).withColumn("raw", raw)
-        # Neighbouring numbers for all partitions, so that they stay small.
-        .select("words", "count", (F.col("raw").bitwiseAND((1 << 33) - 1) * 65_536 + F.shiftright("raw", 33)).alias("number")), "words",
+        blocks.select("block", "n", "words", "counts").mapInArrow(_ask_words(word_parts), question).groupBy("part").applyInArrow(_number_words, _ANSWERS), "words"
     )
-    few = [F.sum((F.col("count") == k).cast("long")) for k in range(1, _K + 2)]
-    total, distinct, *numbers = (x or 0 for x in words.agg(F.sum("count"), F.sum((F.col("count") > 0).cast("long")), *few).first())
+    total, distinct, *numbers = map(int, summed(words, _K + 3))
     factors = discounts(numbers)
     free = sum((1 - factors[k]) * k * numbers[k - 1] for k in range(1, _K + 1)) / max(total, 1)
-    unseen = max(free, 1e-9) / max(distinct, 1)
-    known = stored(
-        local.join(words, "words").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "number", "count"))).alias("w"))
-        .select("block", F.col("w.number").alias("number"), F.col("w.count").alias("count")), "numbers",
-    )
-    numbered = blocks.join(known, "block")
-    tokens = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    parts = max(1, math.ceil(tokens / PART_WORDS))
-    counted = stored(
-        numbered.select("block", "train", "sizes", "tokens", "number", "count").mapInArrow(_scatter(parts, total), _SCATTERED)
-        .groupBy("part").applyInArrow(_count(total, factors, unseen), "block long, text long, context long, sums array<double>"), "pairs",
-    )
-    sums = [F.sum(F.col("sums")[k]) for k in range(_K + 1)]
-    pair_factors = discounts([x or 0 for x in counted.where("block is null and context is null").agg(*sums).first()])
-    seen = counted.where("block is null and context is not null").groupBy("context").agg(*(F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(_K + 3)))
-    mass = lambda weights: sum((F.col(f"s{k - 1}") * float(k * weights[k]) for k in range(1, _K + 1)), F.col(f"s{_K + 1}"))
-    count = mass(np.ones(_K + 1))
-    backoff = F.when(count > 0, F.greatest(1 - mass(pair_factors) / count, F.lit(1e-12)) / F.greatest(1 - F.col(f"s{_K + 2}"), F.lit(1e-12))).otherwise(1.0)
-    weights = seen.select("context", (F.log10(backoff) + F.log10(F.greatest(count, F.lit(1.0)))).alias("weight"))
-    new = (
-        counted.where("text is not null").groupBy("block", "text", "context").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("sums")[0]).alias("logs"))
-        .join(weights, "context").groupBy("block", "text").agg(F.sum(F.col("logs") + F.col("n") * F.col("weight")).alias("new"))
-    )
-    by_block = counted.where("block is not null and text is null").groupBy("block").agg(F.collect_list("sums").alias("parts"))
-    scored = (
-        numbered.join(by_block, "block").select("block", "ids", "train", "sizes", "tokens", "count", "parts")
-        .mapInArrow(_finish(total, distinct, pair_factors), "block long, text long, id long, train boolean, n_tokens long, n_known long, base_score double, score double")
+    unigrams = (total, factors, max(free, 1e-9) / max(distinct, 1))
+    layout = (word_parts, parts, max(PART_WORDS // 4, total // SPREAD_CONTEXTS))
+    known = blocks.select("block", "ids", "train", "sizes", "tokens").join(by_block(words, "words"), "block")
+    pairs = stored(
+        known.mapInArrow(_ask_pairs(*layout), f"{question}, k2 binary, k3 binary").groupBy("part").applyInArrow(_count_pairs(*unigrams), _ANSWERS), "pairs"
     )
-    return scored.join(new, ["block", "text"], "left").select(
-        F.col("id").alias(id_column), "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        "base_score", (F.col("score") + F.coalesce("new", F.lit(0.0))).alias("score"),
+    pair_factors = discounts(summed(pairs, _K + 1))
+    sums = [F.sum(F.col("sums")[k]) for k in range(_K + 3)]
+    spread = pairs.where("block is null and context is not null").groupBy("context").agg(*sums).toPandas().sort_values("context").to_numpy(np.float64)
+    scored = known.join(by_block(pairs, "pairs"), "block").mapInArrow(
+        _finish(layout, unigrams, distinct, pair_factors, spread[:, 0].astype(np.int64), _backoff(spread[:, 1:], pair_factors)),
+        "id long, train boolean, n_tokens long, n_known long, base_score double, score double",
     )
+    return scored.select(F.col("id").alias(id_column), "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
