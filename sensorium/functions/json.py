@@ -98,14 +98,20 @@ def as_boolean(v: Column) -> Column:
     return F.when(json_type(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
 
 
-def as_labels(v: Column) -> Column:
-    """A JSON array as strings in order: strings verbatim, other values by their JSON
-    spelling, null items dropped. Null when the value is absent or not an array."""
+def as_labels(v: Column, raw: Column, name: str) -> Column:
+    """The JSON array ``v``, field ``name`` of the object ``raw``, as strings in order: strings verbatim, other values
+    by their JSON spelling, null items dropped. Null when the value is absent or not an array.
+
+    A Variant does not keep the spelling of fractions (1.0 becomes 1), so the rare list with such a number is read from the text again.
+    """
     items = F.try_variant_get(v, "$", "array<variant>")
+    text = F.from_json(strip_space(raw), f"`{name}` array<string>")[name]
+    fraction = lambda t: is_number(t) & (t != "BIGINT")
     spelled = F.transform(
         items,
-        lambda e: F.when(F.schema_of_variant(e) == "STRING", F.try_variant_get(e, "$", "string"))
+        lambda e, i: F.when(F.schema_of_variant(e) == "STRING", F.try_variant_get(e, "$", "string"))
         .when(F.schema_of_variant(e) == "VOID", F.lit(None).cast("string"))
+        .when(fraction(F.schema_of_variant(e)), F.coalesce(F.get(text, i), F.to_json(e)))
         .otherwise(F.to_json(e)),
     )
     return F.filter(spelled, lambda s: s.isNotNull())

@@ -18,19 +18,20 @@ from sensorium.schemas import ACTION_TYPES, ALERT_URGENCIES, DECISION_FIELDS, DE
 #: A decimal number as text. Casts also take forms such as 1d, 0.9f and 0x1p-1, which are no confidence.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+
 def call_failed(error: Column, raw: Column) -> Column:
     return error.isNotNull() | raw.isNull()
 
 
-def labels_field(doc: Column, name: str) -> tuple[Column, Column]:
-    """(cleaned labels, ok) for a list an extraction answer must carry.
+def labels_field(doc: Column, name: str, raw: Column) -> tuple[Column, Column]:
+    """(cleaned labels, ok) for a list that an extraction answer, parsed as ``doc`` from ``raw``, must carry.
 
     Absent gives ``[]``; null or any non-list rejects. Items keep their JSON
     spelling, are stripped, and blanks are dropped; order, case and repeats stay.
     """
     v = J.field(doc, name)
     t = J.json_type(v)
-    items = J.as_labels(v)
+    items = J.as_labels(v, raw, name)
     ok = F.coalesce(t.isNull() | t.startswith("ARRAY"), F.lit(False))
     cleaned = F.when(t.isNull(), F.array().cast("array<string>")).otherwise(clean_labels(items))
     return cleaned, ok

@@ -3,7 +3,7 @@
 A broker dump holds every delivery of a message: replays are exact copies at the
 same (partition, offset), re-sends are copies at a new offset. A message counts
 once, through its copy at the lowest (partition, offset). That choice is an
-aggregate keyed by ``msg_id``, so copies that share a map partition are merged
+aggregate keyed by ``msg_id``, so copies that share an input partition are merged
 before the shuffle and no message ever needs a sort of its group.
 
 Decoding reads the value strictly (see ``functions.json``). A record is rejected,
@@ -14,6 +14,8 @@ timestamp is not exact wire text naming a valid time (``bad_timestamp``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,12 +61,12 @@ def with_verdict(records: DataFrame) -> DataFrame:
     )
 
 
-def payload_value(doc: Column, kind: str, name: str) -> Column:
+def payload_value(doc: Column, kind: str, name: str, raw: Column) -> Column:
     v = J.field(doc, name)
     if kind == "text":
         return J.as_text(v)
     if kind == "labels":
-        return J.as_labels(v)
+        return J.as_labels(v, raw, name)
     return J.as_number(v)
 
 
@@ -78,7 +80,7 @@ def decode_records(records: DataFrame, modality: Modality) -> DataFrame:
     fields = [
         F.when(F.col("reason").isNull(), F.col("ts_text")).alias("timestamp")
     ] + [
-        F.when(F.col("reason").isNull(), payload_value(F.col("doc"), f.kind, f.name)).alias(f.name)
+        F.when(F.col("reason").isNull(), payload_value(F.col("doc"), f.kind, f.name, F.col("value"))).alias(f.name)
         for f in modality.payload
     ]
     return judged.select(
@@ -90,18 +92,17 @@ def decode_records(records: DataFrame, modality: Modality) -> DataFrame:
     )
 
 
-def decode_topic(records: DataFrame, modality: Modality, keep_value: bool = False, keep_arrival: bool = False) -> DataFrame:
+def decode_topic(
+    records: DataFrame, modality: Modality, keep_value: bool = False, keep_arrival: bool = False, fields: Sequence[str] | None = None
+) -> DataFrame:
     """One decoded row per message, through its copy with the lowest (partition, offset).
 
-    Records are hash-partitioned by ``msg_id`` once; parsing then runs in parallel
-    whatever the file layout, and the aggregate that picks the copy reuses that
-    partitioning, so a message costs one shuffle; adaptive execution sizes it. Decoded columns are computed
-    before the aggregate, so the accept filter reads a plain column instead of
-    re-parsing the value. ``keep_value`` keeps the raw value and key for the
-    quarantine and ``keep_arrival`` the broker time; columns left out never
-    enter the shuffle.
+    Values are parsed where they are read, so a message costs one shuffle of what the
+    caller asks for: the decoded ``fields`` (all by default), with ``keep_value`` the raw
+    value and key for the quarantine, and with ``keep_arrival`` the broker time.
     """
-    decoded = decode_records(records.repartition("msg_id"), modality)
+    unused = [] if fields is None else [f.name for f in modality.fields if f.name not in fields]
+    decoded = decode_records(records, modality).drop(*unused)
     if not keep_value:
         decoded = decoded.drop("value", "msg_key")
     if not (keep_value or keep_arrival):

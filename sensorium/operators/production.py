@@ -19,17 +19,19 @@ from sensorium.schemas import AUDIO, LOCATION, VISION, Modality
 
 
 def _answer_events(media: DataFrame, responses: DataFrame, modality: Modality, kind: str,
-                   within: str | None = None) -> DataFrame:
+                   within: str | None = None, keep_failed: bool = False) -> DataFrame:
     """Counted answers of ``kind`` about listed files of the modality, with verdict and event fields.
 
     Only file metadata meets the answers: content never enters the join. On
     streams, ``within`` (such as ``"2 hours"``) promises that an answer arrives no
     further than that from its file's modification time; both sides then carry
     watermarks and the join a time range, so Spark can evict join state.
+    ``keep_failed`` keeps failed calls too, with reason ``call_failed``, and adds the ``error`` of the call.
     """
     files = media.select(F.col("path").alias("file_path"), "modification_time")
-    answers = responses.where((F.col("kind") == kind) & ~call_failed(F.col("error"), F.col("raw")))
-    answers = answers.select("response_id", "media_path", "raw", *(["received_at"] if within else []))
+    failed = call_failed(F.col("error"), F.col("raw"))
+    answers = responses.where((F.col("kind") == kind) & (F.lit(keep_failed) | ~failed))
+    answers = answers.select("response_id", "media_path", "raw", "error", *(["received_at"] if within else []))
     condition = F.col("media_path") == F.col("file_path")
     if within:
         files = files.withWatermark("modification_time", within)
@@ -42,12 +44,13 @@ def _answer_events(media: DataFrame, responses: DataFrame, modality: Modality, k
     text_name, labels_name, ref_name = (
         ("scene_description", "objects", "media_ref") if modality is VISION else ("transcript", "keywords", "audio_ref")
     )
-    labels, labels_ok = labels_field(F.col("doc"), labels_name)
+    labels, labels_ok = labels_field(F.col("doc"), labels_name, F.col("raw"))
     text, text_ok = text_field(F.col("doc"), text_name)
     conf, conf_ok = confidence_field(F.col("doc"))
     accepted = F.col("doc").isNotNull() & labels_ok & text_ok & conf_ok
     reason = (
-        F.when(F.col("doc").isNull(), F.lit("not_json"))
+        F.when(failed, F.lit("call_failed"))
+        .when(F.col("doc").isNull(), F.lit("not_json"))
         .when(~labels_ok, F.lit(f"bad:{labels_name}"))
         .when(~text_ok, F.lit(f"bad:{text_name}"))
         .when(~conf_ok, F.lit("bad:confidence"))
@@ -66,17 +69,18 @@ def _answer_events(media: DataFrame, responses: DataFrame, modality: Modality, k
         format_event_time(next_boundary(F.col("modification_time"))).alias("timestamp"),
         *[F.when(accepted, columns[f.name]).alias(f.name) for f in modality.payload],
         F.when(~accepted, reason).alias("reason"),
+        *(["error"] if keep_failed else []),
     )
 
 
-def vision_answers(images: DataFrame, responses: DataFrame, within: str | None = None) -> DataFrame:
+def vision_answers(images: DataFrame, responses: DataFrame, within: str | None = None, keep_failed: bool = False) -> DataFrame:
     """Every counted image-description answer with its verdict; accepted rows are vision events."""
-    return _answer_events(images, responses, VISION, "describe_image", within)
+    return _answer_events(images, responses, VISION, "describe_image", within, keep_failed)
 
 
-def audio_answers(clips: DataFrame, responses: DataFrame) -> DataFrame:
+def audio_answers(clips: DataFrame, responses: DataFrame, keep_failed: bool = False) -> DataFrame:
     """Every counted transcript-summary answer with its verdict; accepted rows are audio events."""
-    return _answer_events(clips, responses, AUDIO, "summarize_transcript")
+    return _answer_events(clips, responses, AUDIO, "summarize_transcript", keep_failed=keep_failed)
 
 
 def event_columns(modality: Modality, id_col: str) -> list[str]:

@@ -266,18 +266,17 @@ def context_decision_adapter(spark: SparkSession, folder: str) -> DataFrame:
 def contexts_from_records(records: dict[str, DataFrame], only: DataFrame | None = None) -> DataFrame:
     """Per-user contexts from topic records of each modality (copies included).
 
-    ``only`` (user_id, context_id) limits the fusion to those contexts: events of
+    ``only`` (user_id, bucket_ts) limits the fusion to those contexts: events of
     other buckets are dropped by a semi-join before the aggregate's shuffle.
     """
     aligned = union_all([align(accepted_events(decode_topic(records[m.name], m), m), m) for m in MODALITIES])
     if only is not None:
-        keys = only.select("user_id", F.regexp_extract("context_id", r"^ctx_(\d+)$", 1).cast("long").alias("bucket_ts"))
-        aligned = aligned.join(keys, ["user_id", "bucket_ts"], "left_semi")
+        aligned = aligned.join(only, ["user_id", "bucket_ts"], "left_semi")
     return fuse(aligned)
 
 
 def touched_contexts(all_records: dict[str, DataFrame], new_records: dict[str, DataFrame]) -> DataFrame:
-    """(user_id, context_id) of every bucket holding an accepted copy of a message that has a new record.
+    """(user_id, bucket_ts) of every bucket holding an accepted copy of a message that has a new record.
 
     Any copy counts, so a late lower-position copy that flips a message between
     accepted and rejected also revisits the bucket of its earlier copy.
@@ -286,7 +285,7 @@ def touched_contexts(all_records: dict[str, DataFrame], new_records: dict[str, D
     for m in MODALITIES:
         ids = new_records[m.name].select("msg_id").distinct()
         copies = decode_records(all_records[m.name].join(ids, "msg_id", "left_semi"), m).where(F.col("reason").isNull())
-        frames.append(copies.select("user_id", context_id(floor_bucket(F.col("event_time"))).alias("context_id")))
+        frames.append(copies.select("user_id", floor_bucket(F.col("event_time")).alias("bucket_ts")))
     return union_all(frames).distinct()
 
 
@@ -301,7 +300,8 @@ def backfill_merge(
     existing = spark.read.parquet(table)
     touched = touched_contexts(all_records, new_records)
     recomputed = contexts_from_records(all_records, only=touched)
-    merge_contexts(existing, recomputed, touched).write.mode("overwrite").parquet(out)
+    keys = touched.select("user_id", context_id(F.col("bucket_ts")).alias("context_id"))
+    merge_contexts(existing, recomputed, keys).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

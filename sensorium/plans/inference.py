@@ -34,11 +34,19 @@ def image_requests(spark: SparkSession, folder: str) -> DataFrame:
     return images.withColumn("request", data_url(image_mime(F.col("suffix")), F.col("content")))
 
 
-def describe_images(spark: SparkSession, folder: str, model_factory: Factory) -> DataFrame:
-    """Vision events from a model's description of every image; unusable answers are dropped."""
+def image_descriptions(spark: SparkSession, folder: str, model_factory: Factory) -> DataFrame:
+    """The outcome of every image: a vision event, or the ``reason`` why there is none, with the ``error`` of a failed call.
+
+    Write this once and take events and quarantine from what was written; each reading calls the model again.
+    """
     requests = image_requests(spark, folder)
     answers = infer(requests, model_factory, "request", keep=["path"])
-    verdicts = vision_answers(requests.select("path", "modification_time"), _as_responses(answers, "describe_image"))
+    return vision_answers(requests.select("path", "modification_time"), _as_responses(answers, "describe_image"), keep_failed=True)
+
+
+def describe_images(spark: SparkSession, folder: str, model_factory: Factory) -> DataFrame:
+    """Vision events from a model's description of every image; ``image_descriptions`` also has the failures."""
+    verdicts = image_descriptions(spark, folder, model_factory)
     return verdicts.where(F.col("reason").isNull()).select("media_path", *event_columns(VISION, "response_id")[1:])
 
 
@@ -52,14 +60,23 @@ def transcribe_audio(spark: SparkSession, folder: str, model_factory: Factory) -
     )
 
 
-def summarize_transcripts(spark: SparkSession, folder: str, transcriber: Factory, summarizer: Factory) -> DataFrame:
-    """Audio events: each clip's transcript summarised into one sentence, keywords and confidence."""
+def transcript_summaries(spark: SparkSession, folder: str, transcriber: Factory, summarizer: Factory) -> DataFrame:
+    """The outcome of every clip: an audio event, or the ``reason`` why there is none, with the ``error`` of a failed call.
+
+    A clip without a transcript is not summarised; its error says which call failed, or that nobody speaks.
+    Write this once and take events and quarantine from what was written; each reading calls the models again.
+    """
     clips = media_files(spark, folder).where(F.col("kind") == "audio").select("path", "modification_time")
-    texts = transcribe_audio(spark, folder, transcriber).where(
-        F.col("error").isNull() & (F.length("raw_transcript") > 0)
-    )
-    answers = infer(texts, summarizer, "raw_transcript", keep=["path"])
-    verdicts = audio_answers(clips, _as_responses(answers, "summarize_transcript"))
+    spoken = F.length("raw_transcript") > 0
+    failed = F.coalesce("error", F.when(~F.coalesce(spoken, F.lit(False)), F.lit("no speech")))
+    texts = transcribe_audio(spark, folder, transcriber).withColumn("failed", failed)
+    answers = infer(texts, summarizer, "raw_transcript", keep=["path"], failed_col="failed")
+    return audio_answers(clips, _as_responses(answers, "summarize_transcript"), keep_failed=True)
+
+
+def summarize_transcripts(spark: SparkSession, folder: str, transcriber: Factory, summarizer: Factory) -> DataFrame:
+    """Audio events: each clip's transcript summarised; ``transcript_summaries`` also has the failures."""
+    verdicts = transcript_summaries(spark, folder, transcriber, summarizer)
     return verdicts.where(F.col("reason").isNull()).select("media_path", *event_columns(AUDIO, "response_id")[1:])
 
 

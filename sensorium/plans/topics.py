@@ -1,12 +1,14 @@
 """Jobs over the three topic dumps: decoding, quarantine and delivery reports.
 
 Every job here reads the dumps with their declared schema and works on the
-whole tables. Decoding always runs after ``first_delivery``, so each message is
-parsed once, through the copy a consumer must honour.
+whole tables. Values are parsed where they are read; of the copies of a message,
+the one a consumer must honour counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,12 @@ from sensorium.sources.topics import read_topic_dump
 
 
 def decoded_topic(
-    spark: SparkSession, folder: str, modality: Modality, keep_value: bool = False, keep_arrival: bool = False
+    spark: SparkSession, folder: str, modality: Modality, keep_value: bool = False, keep_arrival: bool = False,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Every message of a topic, once, with verdict and decoded fields."""
+    """Every message of a topic, once, with verdict and decoded ``fields`` (all by default)."""
     ensure_utc(spark)
-    return decode_topic(read_topic_dump(spark, folder, modality), modality, keep_value, keep_arrival)
+    return decode_topic(read_topic_dump(spark, folder, modality), modality, keep_value, keep_arrival, fields)
 
 
 def decoded_events(spark: SparkSession, folder: str, modality: Modality) -> DataFrame:
@@ -54,9 +57,9 @@ def decode_location_messages(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records of all three topics, with topic (table name) and reason."""
     return (
-        rejected_records(decoded_topic(spark, folder, VISION, True), VISION.table)
-        .unionByName(rejected_records(decoded_topic(spark, folder, AUDIO, True), AUDIO.table))
-        .unionByName(rejected_records(decoded_topic(spark, folder, LOCATION, True), LOCATION.table))
+        rejected_records(decoded_topic(spark, folder, VISION, True, fields=()), VISION.table)
+        .unionByName(rejected_records(decoded_topic(spark, folder, AUDIO, True, fields=()), AUDIO.table))
+        .unionByName(rejected_records(decoded_topic(spark, folder, LOCATION, True, fields=()), LOCATION.table))
     )
 
 
@@ -71,14 +74,14 @@ def rejected_messages_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     Counting needs only ids, users and reasons, so raw values stay out of the shuffle.
     """
     frames = [
-        decoded_topic(spark, folder, m).where(F.col("reason").isNotNull()).select(
-            F.lit(m.table).alias("topic"), "msg_id", "user_id", "reason"
+        decoded_topic(spark, folder, m, fields=()).where(F.col("reason").isNotNull()).select(
+            F.lit(m.table).alias("topic"), "user_id", "reason"
         )
         for m in MODALITIES
     ]
     rejected = frames[0].unionByName(frames[1]).unionByName(frames[2])
     return rejected.groupBy("topic", "reason").agg(
-        F.count_distinct("msg_id").alias("records"),
+        F.count(F.lit(1)).alias("records"),
         F.count_distinct("user_id").alias("users"),
     )
 

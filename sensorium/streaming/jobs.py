@@ -208,30 +208,36 @@ def read_revision_counts(spark: SparkSession, table: str) -> DataFrame:
 # Ingestion metrics ------------------------------------------------------------
 
 
-def throughput_stream(records: Mapping[str, DataFrame]) -> DataFrame:
+def throughput_stream(records: Mapping[str, DataFrame], within: str | None = None) -> DataFrame:
     """Rows and bytes per (topic, minute, sender).
 
     Distinct counts cannot be kept incrementally, so state is kept per sender;
-    the view sums rows and bytes and counts senders per minute.
+    the view sums rows and bytes and counts senders per minute. ``within`` (such as
+    ``"1 hour"``) promises that no record arrives further behind the latest; the state of older minutes is then
+    dropped, and records that break the promise or have no broker time are not counted.
     """
     frames = []
     for m in MODALITIES:
-        r = records[m.name]
+        r = records[m.name].withWatermark("broker_ts", within) if within else records[m.name]
         frames.append(
             r.select(
                 F.lit(m.table).alias("topic"),
-                F.date_trunc("minute", "broker_ts").alias("minute"),
+                F.col("broker_ts") if within else F.date_trunc("minute", "broker_ts").alias("minute"),
                 user_of(F.col("msg_key")).alias("user_id"),
                 F.coalesce(F.octet_length("value"), F.lit(0)).alias("nbytes"),
             )
         )
-    return union_all(frames).groupBy("topic", "minute", "user_id").agg(
+    minute = F.window("broker_ts", "1 minute").alias("minute") if within else "minute"
+    counts = union_all(frames).groupBy("topic", minute, "user_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("nbytes").cast("long").alias("bytes")
     )
+    return counts.withColumn("minute", F.col("minute.start")) if within else counts
 
 
-def start_throughput(records: Mapping[str, DataFrame], table: str, checkpoint: str, **kw) -> StreamingQuery:
-    return _start(throughput_stream(records), checkpoint, batch_writer(table), output_mode="update", **kw)
+def start_throughput(
+    records: Mapping[str, DataFrame], table: str, checkpoint: str, within: str | None = None, **kw
+) -> StreamingQuery:
+    return _start(throughput_stream(records, within), checkpoint, batch_writer(table), output_mode="update", **kw)
 
 
 def read_throughput(spark: SparkSession, table: str) -> DataFrame:

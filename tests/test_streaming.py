@@ -109,3 +109,20 @@ def test_decoded_verdict_log_keeps_lowest_copy(spark, scratch):
     jobs.start_decode(streams, table, os.path.join(scratch, "ckpt")).awaitTermination()
     out = jobs.read_decode(spark, table).collect()
     assert [(r.topic, r.msg_id, r.status, r.reason) for r in out] == [(VISION.table, 7, "rejected", "not_json")]
+
+
+def test_throughput_drops_the_state_of_old_minutes(spark, scratch):
+    folder = os.path.join(scratch, "vision")
+    os.makedirs(folder)
+    for i, minute in enumerate((0, 1, 60, 61)):
+        row = (i, "u", 0, i, BASE + dt.timedelta(minutes=minute), "{}")
+        spark.createDataFrame([row], TOPIC_RECORD).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    files = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1").parquet(folder)
+    streams = {m: files for m in ("vision", "audio", "location")}
+    table = os.path.join(scratch, "minutes")
+    query = jobs.start_throughput(streams, table, os.path.join(scratch, "ckpt"), within="2 hours", state_partitions=1)
+    query.awaitTermination()
+    assert jobs.read_throughput(spark, table).agg({"rows": "sum"}).first()[0] == 12
+    query = jobs.start_throughput(streams, table + "2", os.path.join(scratch, "ckpt2"), within="5 minutes", state_partitions=1)
+    query.awaitTermination()
+    assert sum(s["numRowsRemoved"] for p in query.recentProgress for s in p["stateOperators"]) > 0
