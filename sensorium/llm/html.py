@@ -6,9 +6,9 @@ hash of page and count for every token of a host, so equal sums stand for equal
 one sum form an equivalence class. A class is valid if it spans enough pages and holds elements; the
 blocks of text in valid classes belong to the template, whose elements nest by their places.
 
-What is left are the slots. Those in an article or main element hold the text of a page; a page without one keeps all its
-slots. Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are slots of the
-template too, and go by the names of their elements and classes.
+What is left are the slots, and they hold the text of a page. The names of elements and classes are a check afterwards:
+menus, headers, footers, sidebars, notices, adverts, forms and reader comments are slots of the template too, and
+go by their names. A page without slots of its own keeps what stands in its article or main element.
 
 A host's template is small: it holds only what at least half of its pages share. So a large host costs
 partial sums and one small row, and pages are never gathered by host.
@@ -105,10 +105,10 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool]], list[str]]:
 
 
 def main_text(page: str | None, template: set[int]) -> str:
-    """The blocks in the main element, or else all that are not in the template, with blank lines between them."""
+    """The blocks that are not in the template, or else those in a main element, with blank lines between them."""
     found, _ = blocks(page)
-    main = [text for text, inside in found if inside]
-    return "\n\n".join(main or [text for text, _ in found if _key(text) not in template])
+    slots = [text for text, _ in found if _key(text) not in template]
+    return "\n\n".join(slots or [text for text, inside in found if inside])
 
 
 def _key(text: str) -> int:
@@ -116,14 +116,14 @@ def _key(text: str) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and distinct token: elements by their place, and blocks outside main elements."""
+    """One row per page and distinct token: elements by their place, and blocks."""
     for batch in batches:
         columns: tuple[list, ...] = ([], [], [], [], [])
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             source = page.as_py()
             found, places = blocks(source)
             which = _key(source or "")
-            counts = Counter((_key(p), True) for p in places) + Counter((_key(t), False) for t, inside in found if not inside)
+            counts = Counter((_key(p), True) for p in places) + Counter((_key(t), False) for t, _ in found)
             for (token, element), n in counts.items():
                 for column, value in zip(columns, (host, which, token, element, n), strict=True):
                     column.append(value)

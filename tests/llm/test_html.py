@@ -25,3 +25,9 @@ def test_shared_blocks_are_template_where_no_element_marks_the_text(spark):
     want = {(k, f"Story {k}\n\ncommon words" if k % 3 else f"Story {k}") for k in range(12)}
     assert found == want | {(20, "Welcome to our site\n\nStory 1\n\ncommon words\n\nContact us"), (21, ""), (22, "")}
     assert extract(frame.limit(0)).count() == 0
+
+
+def test_template_is_deduced_inside_articles_and_text_is_kept_outside(spark):
+    page = lambda k: f"<body><article><p>Subscribe to read on</p><p>Card {k}</p></article><div><p>Body text {k}</p></div></body>"
+    frame = spark.createDataFrame([(k, f"https://a.example/{k}", page(k)) for k in range(8)], "page_id long, url string, html string")
+    assert {(r.page_id, r.text) for r in extract(frame).collect()} == {(k, f"Card {k}\n\nBody text {k}") for k in range(8)}
