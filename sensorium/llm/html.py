@@ -45,39 +45,47 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that end an open element of their kind.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _MAIN = frozenset(("article", "main"))
+#: Elements that never are surroundings, whatever their names say.
+_PAGE = _MAIN | {"html", "body"}
 _AROUND = frozenset("nav header footer aside form menu dialog button select textarea fieldset".split())
-#: Words in class, id and role that name what surrounds an article.
+#: Whole names in class, id and role of what surrounds an article.
 _AROUND_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice notices alert sidebar widget "
     "menu nav navbar navigation breadcrumb breadcrumbs header masthead footer contentinfo complementary comment comments "
-    "replies respond disqus share sharing social related newsletter subscribe popup modal search".split()
+    "replies respond disqus share sharing social related newsletter subscribe popup modal search "
+    "site-header page-header site-footer page-footer main-menu nav-menu main-navigation site-navigation cookie-banner cookie-notice "
+    "cookie-consent comment-list comments-area comment-form related-posts share-buttons social-links search-form".split()
 )
 
 
 def _surrounds(tag: str, attributes: str) -> bool:
-    if tag in _AROUND:
-        return True
+    if tag in _PAGE:
+        return False
     names = " ".join(m.strip("\"'") for m in _NAMES.findall(attributes))
-    return any(w in _AROUND_WORDS for w in re.split(r"[^a-z]+", names.lower()))
+    return tag in _AROUND or not _AROUND_WORDS.isdisjoint(names.lower().split())
 
 
 def blocks(page: str | None) -> tuple[list[tuple[str, bool]], list[str]]:
-    """``(text, in main element)`` for each block outside menus, adverts and the like, and the places of all elements."""
-    found: list[tuple[str, bool]] = []
+    """``(text, in main element)`` for each block outside menus, adverts and the like, and the places of all elements.
+
+    An element around the main or article element is no surrounding, such as a form that wraps the page. An article inside
+    another is a comment or a teaser by the rules of HTML, so what holds only such articles may be one.
+    """
+    found: list[tuple[str, bool, int]] = []
     places: list[str] = []
     line: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # name, surrounds the text, in a main element
+    stack: list[tuple[str, int, bool]] = []  # name, the nearest surrounding it is in, in a main element
+    outer, wraps = [0], [True]  # of each surrounding: the one around it, and whether it holds a main element
 
     def close() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         if text:
-            found.append((text, bool(stack) and stack[-1][2]))
+            found.append((text, bool(stack) and stack[-1][2], stack[-1][1] if stack else 0))
         line.clear()
 
     at, page = 0, page or ""
     for token in _TOKEN.finditer(page):
-        skip = bool(stack) and stack[-1][1]
-        if not skip and token.start() > at:
+        if token.start() > at:
             line.append(page[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
@@ -94,14 +102,25 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool]], list[str]]:
         ends = _ENDS.get(tag, {"p"})
         while stack and stack[-1][0] in ends:
             stack.pop()
-        above = stack[-1] if stack else ("", False, False)
+        _, near, inside = stack[-1] if stack else ("", 0, False)
         places.append("/".join([*(s[0] for s in stack), tag]))
+        if tag == "main" or (tag == "article" and not any(s[0] == "article" for s in stack)):
+            around = near
+            while not wraps[around]:
+                wraps[around] = True
+                around = outer[around]
         if tag not in _VOID and not token[4].endswith("/"):
-            stack.append((tag, above[1] or _surrounds(tag, token[4]), above[2] or tag in _MAIN))
-    if not (stack and stack[-1][1]):
-        line.append(page[at:])
+            if _surrounds(tag, token[4]):
+                outer.append(near)
+                wraps.append(False)
+                near = len(outer) - 1
+            stack.append((tag, near, inside or tag in _MAIN))
+    line.append(page[at:])
     close()
-    return found, places
+    kept = [True]
+    for around, whole in zip(outer[1:], wraps[1:], strict=True):
+        kept.append(whole and kept[around])
+    return [(text, inside) for text, inside, near in found if kept[near]], places
 
 
 def main_text(page: str | None, template: set[int]) -> str:

@@ -16,6 +16,17 @@ def test_article_without_its_surroundings():
     assert main_text("plain &eacute;", set()) == "plain é"
 
 
+def test_names_of_the_page_itself_do_not_hide_its_text():
+    for page in (
+        '<body class="has-sidebar search"><p>Text</body>', '<main class="search-results search"><p>Text</main>',
+        '<article class="post comments-open comments">Text</article>', '<div class="no-sidebar">Text</div>',
+        '<form><div class="menu"><article><p>Text</p></article></div></form>', '<form><nav>Home</nav><main>Text</main></form>',
+    ):
+        assert main_text(page, set()) == "Text"
+    comments = '<article>Text<div class="comments"><article>First!</article></div></article><div class="x sidebar">More</div>'
+    assert main_text(comments, set()) == "Text"
+
+
 def test_shared_blocks_are_template_where_no_element_marks_the_text(spark):
     page = lambda k: f"<body><div><p>Welcome to our site</p></div><div><p>Story {k}</p><p>common words</p></div><div>Contact us</div></body>" if k % 3 else f"<body><div><p>Welcome to our site</p></div><div><p>Story {k}</p></div><div>Contact us</div></body>"
     rows = [(k, f"https://A.example/{k}", page(k), "old") for k in range(12)] + [(1, "https://A.example/1", page(1), "old")]
