@@ -33,14 +33,22 @@ SMALL = 50_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|head|title|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|title|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Elements inside a line of text.
-_INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter q ruby s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter q ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+    "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none".split()
+)
+#: Elements in a line that part words.
+_PARTS = frozenset("br mtr mtd annotation annotation-xml".split())
+#: What can stand in a head; any other tag ends it.
+_HEAD = frozenset("base basefont bgsound link meta noframes".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open element of their kind.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -89,7 +97,7 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool]], list[str]]:
             line.append(page[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
-        if tag == "br":
+        if tag in _PARTS:
             line.append(" ")
         if not tag or tag in _INLINE or tag == "br":
             continue
@@ -102,6 +110,8 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool]], list[str]]:
         ends = _ENDS.get(tag, {"p"})
         while stack and stack[-1][0] in ends:
             stack.pop()
+        if stack and stack[-1][0] == "head" and tag not in _HEAD:
+            stack.pop()
         _, near, inside = stack[-1] if stack else ("", 0, False)
         places.append("/".join([*(s[0] for s in stack), tag]))
         if tag == "main" or (tag == "article" and not any(s[0] == "article" for s in stack)):

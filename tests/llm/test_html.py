@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sensorium.llm.html import extract, main_text
+from sensorium.llm.html import blocks, extract, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; t</title><script>var a="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></ul></nav><!-- <p>no</p> --><div class="top ad">Buy <b>now</b></div>
@@ -27,6 +27,14 @@ def test_names_of_the_page_itself_do_not_hide_its_text():
     assert main_text(comments, set()) == "Text"
 
 
+def test_open_head_and_formulas_keep_their_text():
+    head = "<html><head><meta charset=utf-8><title>No</title><style>p{}</style>"
+    for rest in ("<body><p>Text</p></body></html>", "<p>Text", "</head><body><p>Text"):
+        assert main_text(head + rest, set()) == "Text"
+    assert blocks(head + "<body><p>Text")[1] == blocks(head + "</head><body><p>Text")[1]
+    assert main_text("<article><p>If <math><mi>a</mi><mo>=</mo><mn>2</mn></math> then</p></article>", set()) == "If a=2 then"
+
+
 def test_shared_blocks_are_template_where_no_element_marks_the_text(spark):
     page = lambda k: f"<body><div><p>Welcome to our site</p></div><div><p>Story {k}</p><p>common words</p></div><div>Contact us</div></body>" if k % 3 else f"<body><div><p>Welcome to our site</p></div><div><p>Story {k}</p></div><div>Contact us</div></body>"
     rows = [(k, f"https://A.example/{k}", page(k), "old") for k in range(12)] + [(1, "https://A.example/1", page(1), "old")]
