@@ -1,17 +1,18 @@
 """The main text of web pages, by deducing each site's template.
 
-Pages of one host share a template. Its traces are tokens (elements with their place in the page, and
-blocks of text) that occur equally often in each page: they have one occurrence vector. Spark sums a
-hash of page and count for every token of a host, so equal sums stand for equal vectors, and tokens with
-one sum form an equivalence class. A class is valid if it spans enough pages and holds elements; the
-blocks of text in valid classes belong to the template, whose elements nest by their places.
+Pages of one host share a template. Its traces are tokens (elements, and blocks of text, each with its place in
+the page) that occur equally often in each page: they have one occurrence vector. Spark sums a hash of page and count
+for every token of a host, so equal sums stand for equal vectors, and tokens with one sum form an equivalence class. A
+class is valid if it spans enough pages, however few of its host's, and holds elements. Classes nest: the elements of an
+inner one hang in an element of an outer one, and a block belongs to a class if it stands where elements of the class hang.
+So each type of page on a host has a template of its own inside that of the host.
 
 What is left are the slots, and they hold the text of a page. The names of elements and classes are a check afterwards:
 menus, headers, footers, sidebars, notices, adverts, forms and reader comments are slots of the template too, and
 go by their names. A page without slots of its own keeps what stands in its article or main element.
 
-A host's template is small: it holds only what at least half of its pages share. So a large host costs
-partial sums and one small row, and pages are never gathered by host.
+A template is a table of tokens, so that neither pages nor templates are ever gathered by host. A token on fewer pages than a
+class needs goes no further than the first count.
 """
 
 from __future__ import annotations
@@ -19,17 +20,19 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorium.llm.lineage import materialise
+
 #: Different pages a host needs before its shared blocks count as template.
 LEAST_PAGES = 5
-#: Templates that are broadcast at most; beyond that they are joined by host.
-SMALL = 50_000
+#: Template blocks of all hosts that are broadcast at most; beyond that the blocks of each page are joined to them.
+SMALL = 200_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -66,29 +69,30 @@ _AROUND_WORDS = frozenset(
 )
 
 
-def _surrounds(tag: str, attributes: str) -> bool:
-    if tag in _PAGE:
-        return False
-    names = " ".join(m.strip("\"'") for m in _NAMES.findall(attributes))
-    return tag in _AROUND or not _AROUND_WORDS.isdisjoint(names.lower().split())
+def _surrounds(tag: str, names: str) -> bool:
+    return tag not in _PAGE and (tag in _AROUND or not _AROUND_WORDS.isdisjoint(names.split()))
+
 
+def blocks(page: str | None) -> tuple[list[tuple[str, bool, str]], list[tuple[str, str]]]:
+    """``(text, in main element, place)`` for each block outside menus, adverts and the like, and ``(name, place)`` of all elements.
 
-def blocks(page: str | None) -> tuple[list[tuple[str, bool]], list[str]]:
-    """``(text, in main element)`` for each block outside menus, adverts and the like, and the places of all elements.
+    A place is the path of the elements around. An element with a class, id or role is also listed with these names.
 
     An element around the main or article element is no surrounding, such as a form that wraps the page. An article inside
     another is a comment or a teaser by the rules of HTML, so what holds only such articles may be one.
     """
-    found: list[tuple[str, bool, int]] = []
-    places: list[str] = []
+    found: list[tuple[str, bool, str, int]] = []
+    elements: list[tuple[str, str]] = []
     line: list[str] = []
-    stack: list[tuple[str, int, bool]] = []  # name, the nearest surrounding it is in, in a main element
+    stack: list[tuple[str, int, bool, str]] = []  # name, the nearest surrounding it is in, in a main element, path
+    top = ("", 0, False, "")
     outer, wraps = [0], [True]  # of each surrounding: the one around it, and whether it holds a main element
 
     def close() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         if text:
-            found.append((text, bool(stack) and stack[-1][2], stack[-1][1] if stack else 0))
+            _, near, inside, place = stack[-1] if stack else top
+            found.append((text, inside, place, near))
         line.clear()
 
     at, page = 0, page or ""
@@ -112,75 +116,81 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool]], list[str]]:
             stack.pop()
         if stack and stack[-1][0] == "head" and tag not in _HEAD:
             stack.pop()
-        _, near, inside = stack[-1] if stack else ("", 0, False)
-        places.append("/".join([*(s[0] for s in stack), tag]))
+        _, near, inside, place = stack[-1] if stack else top
+        names = " ".join(m.strip("\"'") for m in _NAMES.findall(token[4])).lower() if token[4] else ""
+        elements.append((tag, place))
+        if names:
+            elements.append((f"{tag} {names}", place))
         if tag == "main" or (tag == "article" and not any(s[0] == "article" for s in stack)):
             around = near
             while not wraps[around]:
                 wraps[around] = True
                 around = outer[around]
         if tag not in _VOID and not token[4].endswith("/"):
-            if _surrounds(tag, token[4]):
+            if _surrounds(tag, names):
                 outer.append(near)
                 wraps.append(False)
                 near = len(outer) - 1
-            stack.append((tag, near, inside or tag in _MAIN))
+            stack.append((tag, near, inside or tag in _MAIN, f"{place}{tag}/"))
     line.append(page[at:])
     close()
     kept = [True]
     for around, whole in zip(outer[1:], wraps[1:], strict=True):
         kept.append(whole and kept[around])
-    return [(text, inside) for text, inside, near in found if kept[near]], places
+    return [(text, inside, place) for text, inside, place, near in found if kept[near]], elements
 
 
-def main_text(page: str | None, template: set[int]) -> str:
+def main_text(page: str | None, template: Container[int], host: str = "") -> str:
     """The blocks that are not in the template, or else those in a main element, with blank lines between them."""
     found, _ = blocks(page)
-    slots = [text for text, _ in found if _key(text) not in template]
-    return "\n\n".join(slots or [text for text, inside in found if inside])
+    slots = [text for text, _, place in found if _key(host, place, text) not in template]
+    return "\n\n".join(slots or [text for text, inside, _ in found if inside])
 
 
-def _key(text: str) -> int:
-    return xxhash.xxh64_intdigest(text) - 2**63
+def _key(*parts: object) -> int:
+    return xxhash.xxh64_intdigest("\0".join(map(str, parts))) - 2**63
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and distinct token: elements by their place, and blocks."""
+    """One row per page and distinct token, from ``(host, html, page)``: ``trace`` is a hash of page and count."""
     for batch in batches:
         columns: tuple[list, ...] = ([], [], [], [], [])
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            source = page.as_py()
-            found, places = blocks(source)
-            which = _key(source or "")
-            counts = Counter((_key(p), True) for p in places) + Counter((_key(t), False) for t, _ in found)
-            for (token, element), n in counts.items():
-                for column, value in zip(columns, (host, which, token, element, n), strict=True):
-                    column.append(value)
-        yield pa.record_batch(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()), strict=True)],
-            ["host", "page", "token", "element", "n"],
-        )
+        for host, source, page in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            found, elements = blocks(source.as_py())
+            traces: dict[int, int] = {}
+            for element, tokens in ((True, Counter(elements)), (False, Counter((text, place) for text, _, place in found))):
+                for (token, place), n in tokens.items():
+                    trace = traces.get(n) or traces.setdefault(n, _key(page, n))
+                    for column, value in zip(columns, (_key(host, place, token), element, place, page, trace), strict=True):
+                        column.append(value)
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, _TOKEN_TYPES, strict=True)], ["token", "element", "place", "page", "trace"])
+
+
+_TOKEN_TYPES = (pa.int64(), pa.bool_(), pa.string(), pa.int64(), pa.int64())
+
+
+def _all_tokens(pages: DataFrame) -> DataFrame:
+    return pages.select("host", "html", "page").mapInArrow(_tokens, "token long, element boolean, place string, page long, trace long")
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)``: the keys of the text blocks in each host's valid equivalence classes, from ``(host, html)``.
+    """``token``: the keys of host, place and text of all blocks in valid classes, from ``(host, html, page)``.
 
-    Copies of a page count once, so that a page sent many times does not become a template.
+    ``page`` is a hash of host and html. Copies of a page count once, so that a page sent many times does not become a template.
     """
-    seen = pages.mapInArrow(_tokens, "host string, page long, token long, element boolean, n long").distinct()
-    vectors = seen.groupBy("host", "token", "element").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector")
-    )
-    sizes = vectors.where("element").groupBy(F.col("host").alias("of")).agg(F.max("pages").alias("all_pages"))
-    classes = (
-        vectors.where("element").where(F.col("pages") >= LEAST_PAGES)
-        .select(F.col("host").alias("of"), F.col("vector").alias("shared")).distinct().join(sizes, "of")
+    # A block in a class is on the same pages as the elements there, so only elements need their pages told apart.
+    counted = _all_tokens(pages).groupBy("token", "element", "place", F.when(F.col("element"), F.col("page")).alias("page")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("trace").cast("decimal(38,0)")).alias("trace")
     )
-    return (
-        vectors.where("not element")
-        .join(classes, (F.col("host") == F.col("of")) & (F.col("vector") == F.col("shared")))
-        .where(F.col("pages") * 2 >= F.col("all_pages")).groupBy("host").agg(F.collect_set("token").alias("template"))
+    vectors = materialise(
+        counted.where(F.col("element") | (F.col("n") >= LEAST_PAGES)).groupBy("token", "element", "place")
+        .agg(F.count("page").alias("pages"), F.sum("trace").alias("vector"))
+        .where(~F.col("element") | (F.col("pages") >= LEAST_PAGES))
     )
+    classes = vectors.where("element").select(F.col("vector").alias("shared"), F.col("place").alias("hangs")).distinct()
+    return vectors.where("not element").join(
+        classes, (F.col("vector") == F.col("shared")) & F.col("place").startswith(F.col("hangs")), "left_semi"
+    ).select("token")
 
 
 def extract(pages: DataFrame, url: str = "url", page: str = "html", name: str = "text") -> DataFrame:
@@ -190,13 +200,26 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html", name: str =
     empty string. Pages without a url form a host of their own. Other columns pass through.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    known = templates(pages.select(host.alias("host"), F.col(page).alias("html")))
-    known = known.select(F.col("host").alias("__host"), F.col("template").alias("__template"))
-    small = known.limit(SMALL + 1).count() <= SMALL
+    which = F.xxhash64(host, F.col(page))
+    sources = pages.select(host.alias("host"), F.col(page).alias("html"), which.alias("page"))
+    template = materialise(templates(sources))
+    few = template.limit(SMALL + 1).collect()
+    if len(few) <= SMALL:
+        known = pages.sparkSession.sparkContext.broadcast(frozenset(row.token for row in few))
+
+        @F.arrow_udf("string")
+        def text_of(hosts: pa.Array, sources: pa.Array) -> pa.Array:
+            return pa.array([main_text(s.as_py(), known.value, h.as_py()) for h, s in zip(hosts, sources, strict=True)], pa.string())
+
+        return pages.withColumn(name, text_of(host, F.col(page)))
 
     @F.arrow_udf("string")
-    def text_of(sources: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(s.as_py(), set(t.as_py() or ())) for s, t in zip(sources, template, strict=True)], pa.string())
+    def text_without(hosts: pa.Array, sources: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([main_text(s.as_py(), set(t.as_py() or ()), h.as_py()) for h, s, t in zip(hosts, sources, found, strict=True)], pa.string())
 
-    joined = pages.join(F.broadcast(known) if small else known, host == F.col("__host"), "left")
-    return joined.withColumn(name, text_of(F.col(page), F.col("__template"))).drop("__host", "__template")
+    own = (
+        _all_tokens(sources).where("not element").join(template, "token", "left_semi")
+        .groupBy(F.col("page").alias("__page")).agg(F.collect_set("token").alias("__template"))
+    )
+    joined = pages.join(own, which == F.col("__page"), "left")
+    return joined.withColumn(name, text_without(host, F.col(page), F.col("__template"))).drop("__page", "__template")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from sensorium.llm import html
 from sensorium.llm.html import blocks, extract, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; t</title><script>var a="</p>";</script></head><body>
@@ -50,3 +51,13 @@ def test_template_is_deduced_inside_articles_and_text_is_kept_outside(spark):
     page = lambda k: f"<body><article><p>Subscribe to read on</p><p>Card {k}</p></article><div><p>Body text {k}</p></div></body>"
     frame = spark.createDataFrame([(k, f"https://a.example/{k}", page(k)) for k in range(8)], "page_id long, url string, html string")
     assert {(r.page_id, r.text) for r in extract(frame).collect()} == {(k, f"Card {k}\n\nBody text {k}") for k in range(8)}
+
+
+def test_each_type_of_page_has_its_own_template(spark, monkeypatch):
+    kinds = ("<section><p>Recipe of the day</p></section>", "<ul><li>Ask the seller</ul>", '<div class="event"><p>Tickets at the door</p></div>')
+    page = lambda k: f"<body>{kinds[k % 3]}<div><p>Story {k}</p></div></body>"
+    frame = spark.createDataFrame([(k, f"https://a.example/{k}", page(k)) for k in range(18)], "page_id long, url string, html string")
+    want = {(k, f"Story {k}") for k in range(18)}
+    assert {(r.page_id, r.text) for r in extract(frame).collect()} == want
+    monkeypatch.setattr(html, "SMALL", 1)
+    assert {(r.page_id, r.text) for r in extract(frame).collect()} == want
