@@ -1,14 +1,15 @@
 """Personal data in texts: fixed forms, and further identifiers found by bootstrapping from them.
 
 E-mail and IP addresses, card and phone numbers have forms that a pattern and a check decide. They are also
-the seeds of the second step: the two words before a seed are a lexical pattern, and other words with digits
-may follow the same two words. Patterns and the values they introduce form a graph. A few rounds pass
-confidence along it: a pattern is as good as the share of its values that are believed, and a value
-is believed as much as its best pattern. Values that follow a pattern of high confidence are identifiers too, although no
-fixed form matches them.
-
-All of it is native expressions, joins and aggregates. Each text is searched once. The graph has one edge per
-distinct pair of pattern and value, counted before the shuffle.
+the seeds of the second step: the two words before a seed are a lexical pattern, and so is the last of them alone. Other words
+with digits may follow the same pattern. In a pattern, one mark stands for any word with a digit or an at sign and another for the
+start of the text, so that records of labels and values have patterns too. Patterns and the values they introduce form a graph.
+A few rounds pass confidence along it: a pattern is as good as the share of its values that are believed, and a value
+is believed as much as its best pattern. For a single word, every plain word after it counts as a value that is not believed, or
+else common words would be patterns. Believed values are identifiers wherever they stand, although no fixed form matches them.
+
+All of it is native expressions, joins and aggregates. Each text is searched once, and its words are counted once. The graph has
+one edge per distinct pair of pattern and value, counted before the shuffle.
 """
 
 from __future__ import annotations
@@ -36,10 +37,11 @@ LEAST_DIGITS = 5
 LEAST_SEEDS = 10
 CONFIDENCE = 0.8
 ROUNDS = 3
-#: Characters before a candidate in which its two words are looked for.
-_CONTEXT = 80
+#: Marks in patterns. Words with digits are candidates, so no other word looks like these.
+_VALUE, _START = "0", "1"
+_SPACE = r"[\x20\x09-\x0D]+"
 
-_SPANS = "array<struct<start: int, end: int, value: string, before: string>>"
+_SPANS = "array<struct<start: int, end: int, value: string, before: array<string>>>"
 
 
 def _digits(value: Column) -> Column:
@@ -54,7 +56,7 @@ def _luhn(value: Column) -> Column:
 
 
 def matches(text: Column, pattern: str, sign: str) -> Column:
-    """All matches of a pattern with their code point offsets and up to 80 characters before each.
+    """All matches of a pattern with their code point offsets and the two words before each, where a mark stands for a match.
 
     The pieces between the matches tell where each match stands. ``sign`` is a character class of which every match holds
     a member; a text without one is not searched.
@@ -63,14 +65,20 @@ def matches(text: Column, pattern: str, sign: str) -> Column:
 
     def place(values: Column) -> Column:
         pairs = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values, lambda piece, value: F.named_struct(F.lit("piece"), piece, F.lit("value"), value))
-        return F.aggregate(pairs, F.array().cast(_SPANS), lambda spans, pair: F.array_append(spans, _span(
-            F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0)) + F.length(pair["piece"]), pair)))
+        return F.aggregate(pairs, F.array().cast(_SPANS), lambda spans, pair: F.array_append(spans, _span(F.try_element_at(spans, F.lit(-1)), pair)))
 
     return F.transform(F.array(found), lambda v: F.when(F.size(v) > 0, place(v)).otherwise(F.array().cast(_SPANS)))[0]
 
 
-def _span(start: Column, pair: Column) -> Column:
-    return F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"), F.right(pair["piece"], F.lit(_CONTEXT)).alias("before"))
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), _SPACE), "")
+
+
+def _span(last: Column, pair: Column) -> Column:
+    start = F.coalesce(last["end"], F.lit(0)) + F.length(pair["piece"])
+    earlier = F.coalesce(F.array_append(last["before"], F.lit(_VALUE)), F.array(F.lit(_START), F.lit(_START)))
+    before = F.slice(F.concat(earlier, _words(pair["piece"])), -2, 2)
+    return F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"), before.alias("before"))
 
 
 def fixed_forms(text: Column) -> dict[str, Column]:
@@ -86,44 +94,54 @@ def fixed_forms(text: Column) -> dict[str, Column]:
 
 
 def _search(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Per document: ``base``, the spans with a fixed form, and ``candidates``, other words with digits and their patterns."""
+    """Per document: ``base``, the spans with a fixed form, and ``candidates``, words with digits and their patterns."""
     full = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), F.coalesce(text, F.lit("")).alias("text"))
     forms = full.select("id", "text_hash", *(s.alias(k) for k, s in fixed_forms(F.col("text")).items()), matches(F.col("text"), _CANDIDATE, "[0-9@]").alias("words"))
     numbered = lambda kind: F.transform(kind, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end")))
     base = F.sort_array(F.concat(*map(numbered, KINDS[:4])))
-    pattern = lambda before: F.lower(F.regexp_extract(before, r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 0))
+    marks = (_VALUE, _START)
+    # The pair needs one word at least; the single word is none of the marks.
+    patterns = lambda before: F.filter(
+        F.array(F.when(~before[0].isin(*marks) | ~before[1].isin(*marks), F.array_join(before, " ")), F.when(~before[1].isin(*marks), before[1])),
+        lambda p: p.isNotNull(),
+    )
     starts = lambda w: F.exists("base", lambda b: (w["start"] <= b["start"]) & (b["start"] < w["end"]))
     within = lambda w: F.exists("base", lambda b: (b["start"] < w["start"]) & (w["start"] < b["end"]))
     candidates = F.transform(
         F.filter("words", lambda w: ~within(w) & (starts(w) | (F.length(_digits(w["value"])) >= LEAST_DIGITS))),
         lambda w: F.struct(
-            w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("value"),
-            F.trim(pattern(w["before"])).alias("pattern"), starts(w).alias("seed"),
+            w["start"].alias("start"), w["end"].alias("end"), F.regexp_replace(w["value"], r"^\p{Punct}+|\p{Punct}++$", "").alias("value"),
+            patterns(w["before"]).alias("patterns"), starts(w).alias("seed"),
         ),
     )
     return forms.select("id", "text_hash", base.alias("base"), "words").select("id", "text_hash", "base", candidates.alias("candidates"))
 
 
-def trusted_patterns(candidates: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS, confidence: float = CONFIDENCE) -> DataFrame:
-    """Patterns whose values are believed, from rows of ``(pattern, value, seed)``.
+def believed_values(candidates: DataFrame, texts: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS, confidence: float = CONFIDENCE) -> DataFrame:
+    """The values that patterns of high confidence introduce, from rows of ``(patterns, value, seed)`` and the texts they stand in.
 
     ``least_seeds`` is the belief a pattern must gather, so that chance company does not make one.
     """
-    edges = materialise(
-        candidates.where("pattern != ''").groupBy("pattern", "value").agg(F.max("seed").cast("double").alias("belief"))
+    found = materialise(
+        candidates.select(F.explode("patterns").alias("pattern"), "value", "seed").groupBy("pattern", "value")
+        .agg(F.max("seed").cast("double").alias("belief"), F.count(F.lit(1)).alias("times"))
     )
-    scored = None
+    # A pattern with fewer values than the seeds it needs can never be trusted.
+    able = found.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"), F.sum("times").alias("times")).where(F.col("n") >= least_seeds)
+    words = texts.select(F.explode(_words(F.col(texts.columns[0]))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("all"))
+    sizes = materialise(able.join(words, F.col("pattern") == F.col("word"), "left").select(
+        "pattern", (F.col("n") + F.greatest(F.coalesce("all", F.lit(0)) - F.col("times"), F.lit(0))).alias("n")
+    ))
+    edges = materialise(found.join(sizes, "pattern").select("pattern", "value", "belief"))
     for _ in range(rounds):
         scored = (
-            edges.groupBy("pattern").agg(F.sum("belief").alias("gathered"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("gathered") >= least_seeds)
-            .select("pattern", (F.col("gathered") / (F.col("n") + 1)).alias("confidence"))
+            edges.groupBy("pattern").agg(F.sum("belief").alias("gathered")).where(F.col("gathered") >= least_seeds)
+            .join(sizes, "pattern").select("pattern", (F.col("gathered") / (F.col("n") + 1)).alias("confidence"))
+            .where(F.col("confidence") >= confidence)
         )
         reached = edges.join(scored, "pattern").groupBy("value").agg(F.max("confidence").alias("reached"))
-        edges = materialise(edges.join(reached, "value", "left").select(
-            "pattern", "value", F.greatest("belief", F.when(F.col("reached") >= confidence, F.col("reached")).otherwise(0.0)).alias("belief")
-        ))
-    return scored.where(F.col("confidence") >= confidence).select("pattern")
+        edges = materialise(edges.select("pattern", "value", "belief").join(reached, "value", "left").select("pattern", "value", F.greatest("belief", F.coalesce("reached", F.lit(0.0))).alias("belief"), "reached"))
+    return edges.where("reached is not null").select("value").distinct()
 
 
 def find_identifiers(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,7 +154,7 @@ def find_identifiers(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     searched = materialise(_search(docs, id_column, text))
     loose = searched.where(F.size("candidates") > 0).select("id", "text_hash", F.explode("candidates").alias("c")).select("id", "text_hash", "c.*")
     added = (
-        loose.where(~F.col("seed")).join(trusted_patterns(loose), "pattern", "left_semi")
+        loose.where(~F.col("seed")).join(believed_values(loose, docs.select(text)), "value", "left_semi")
         .select("id", "text_hash", F.struct("start", F.lit(4).alias("kind"), "end").alias("span"))
         .groupBy("id", "text_hash").agg(F.collect_set("span").alias("added"))
         .select(F.col("id").alias("found"), F.col("text_hash").alias("found_hash"), "added")

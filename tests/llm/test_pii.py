@@ -49,6 +49,15 @@ def test_patterns_of_known_data_find_unseen_identifiers(spark):
     assert sorted((r.doc_id or 0, r.spans) for r in extra) == [(0, "id:16:24"), (100, "id:19:29"), (100, "id:19:29")]
 
 
+def test_labels_and_values_are_patterns_and_found_values_hide_everywhere(spark):
+    rows = [(k, f"tel 555-01{k} id user{k}@mail.example") for k in range(30)] + [(k, f"Passport user{k}@post.example") for k in range(30, 60)]
+    rows += [(k, f"see the user{k}@web.example in the house by the lake of the town") for k in range(60, 90)]
+    rows += [(100, "tel 555-0100 id AB1234567"), (101, "Passport CD1234567"), (102, "We met (AB1234567), who left"), (103, "and the EF1234567"), (104, "Bob id GH1234567")]
+    found = pii.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string"))
+    extra = found.where("size(spans) > size(base)").select("doc_id", pii.listed(F.col("spans")).alias("spans")).collect()
+    assert sorted((r.doc_id, r.spans) for r in extra) == [(100, "id:16:25"), (101, "id:9:18"), (102, "id:7:19"), (104, "id:7:16")]
+
+
 def test_redaction_joins_overlaps(spark):
     frame = spark.createDataFrame([("ab+1 555 010 9999cd", [(2, 3, 17), (3, 2, 17)]), ("plain", []), (None, [])], "text string, spans array<struct<start: int, kind: int, end: int>>")
     assert [r[0] for r in frame.select(pii.redact(F.col("text"), F.col("spans"))).collect()] == ["ab<PHONE>cd", "plain", None]
