@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from sensorium.llm.lineage import materialise
 
 SLOTS = 1 << 16
-#: Trusted documents that describe the target at most, those with the least hashes of their ids.
-MAX_TRUSTED = 20_000
 THRESHOLD = -0.2
 WINDOW = 5
 
@@ -84,19 +82,16 @@ def slots(tokens: Column) -> Column:
     )
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text: str = "text", max_trusted: int = MAX_TRUSTED) -> DataFrame:
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``(slot, ratio)`` for every slot: how much likelier it is in trusted documents than in the corpus (natural log).
 
-    ``trusted`` lists ids in its first column. Both distributions are smoothed by one count per slot.
+    ``trusted`` lists ids in its first column, and every document with one of them counts. Both distributions are smoothed by one count per slot.
     """
-    chosen = (
-        trusted.select(F.col(trusted.columns[0]).alias("trusted")).where("trusted is not null").distinct()
-        .orderBy(F.xxhash64("trusted"), "trusted").limit(max_trusted)
-    )
+    chosen = trusted.select(F.col(trusted.columns[0]).alias("trusted")).where("trusted is not null").distinct()
     found = (
-        docs.select(F.col(id_column).alias("id"), words(F.col(text)).alias("tokens")).select("id", slots(F.col("tokens")).alias("slots"))
-        .join(F.broadcast(chosen), F.col("id") == F.col("trusted"), "left")
-        .select(F.col("trusted").isNotNull().cast("int").alias("good"), F.explode("slots").alias("slot"))
+        docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(chosen, F.col("id") == F.col("trusted"), "left")
+        .select(F.col("trusted").isNotNull().cast("int").alias("good"), words(F.col("text")).alias("tokens"))
+        .select("good", slots(F.col("tokens")).alias("slots")).select("good", F.explode("slots").alias("slot"))
         .groupBy("slot").agg(F.count(F.lit(1)).alias("raw"), F.sum("good").alias("target"))
     )
     found = materialise(found)

@@ -84,6 +84,13 @@ def test_quality_counts_match_a_plain_count(spark):
         assert row.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(50_000).selectExpr("id as doc_id", "if(id < 25000, 'good', 'other') as text")
+    ratios = quality.likelihood_ratios(docs, docs.where("doc_id < 25000").select("doc_id"))
+    want = math.log(25_001 / (25_000 + quality.SLOTS) / (25_001 / (50_000 + quality.SLOTS)))
+    assert math.isclose(ratios.agg({"ratio": "max"}).first()[0], want)
+
+
 def test_offending_sentences_are_found_from_document_labels(spark):
     rng = random.Random(7)
     plain = [f"word{k}" for k in range(80)]
