@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm import decontamination, html, katz, language, mixing, pii, quality, simhash, toxicity
+from sensorium.llm import alignment, decontamination, html, katz, language, mixing, pii, quality, rule_ensemble, simhash, toxicity, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +92,27 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document under a bigram model learned outside the held-out fold."""
     scored = katz.score_texts(_table(spark, folder, "documents"), ~held_out(7, 2))
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along its eight leading principal components, each with unit variance."""
+    vectors = _table(spark, folder, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary line up in every document. ``tokenizers`` is their folder, by default TOKENIZER_DIR."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokens(_table(spark, folder, "documents"), *files)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document by a rule ensemble, learned from labels outside the held-out fold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = rule_ensemble.train(docs, _table(spark, folder, "labels").where(~held_out(5, 0)))
+    scored = rule_ensemble.score(docs, model)
+    return scored.select(
+        "doc_id", held_out(5, 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= rule_ensemble.THRESHOLD).cast("int").alias("predicted"),
+    )
