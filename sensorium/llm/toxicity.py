@@ -139,10 +139,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
         .groupBy(F.col(id_column).alias("labelled")).agg(F.max(label).cast("int").alias("label"))
         .orderBy(F.xxhash64("labelled"), "labelled").limit(max_documents)
     )
-    rows = (
-        docs.where(F.col(text).isNotNull()).join(F.broadcast(chosen), F.col(id_column) == F.col("labelled"))
-        .select(F.col(text).cast("binary").alias("text"), "label").toArrow()
-    )
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).cast("binary").alias("text")).where("text is not null")
+    rows = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled")).select("text", "label").toArrow()
     return fit(rows["text"].to_pylist(), rows["label"].to_numpy())
 
 
@@ -170,6 +168,7 @@ def score(docs: DataFrame, model: NoisyOr, text: str = "text", name: str = "toxi
         for value in column:
             source = value.as_py() or b""
             hazard, found, at = fitted.leak, [], 0
+            read = start = 0  # bytes decoded so far, and the code points in them
             for sentence in sentences(source):
                 if words := sentence.split():
                     z = fitted.bias + sum(map(weight, words))
@@ -177,7 +176,8 @@ def score(docs: DataFrame, model: NoisyOr, text: str = "text", name: str = "toxi
                     hazard += rise
                     own = -math.expm1(-rise)
                     if own >= threshold:
-                        start = len(source[:at].decode())
+                        start += len(source[read:at].decode())
+                        read = at
                         found.append({"start": start, "end": start + len(source[at : at + len(sentence)].decode()), "score": own})
                 at += len(sentence) + 1
             rows.append({"score": -math.expm1(-hazard), "sentences": found})
