@@ -29,12 +29,12 @@ def aligned_columns() -> list[tuple[str, object]]:
     return [(f.aligned, f.dtype) for m in MODALITIES for f in m.fields]
 
 
-def align(events: DataFrame, modality: Modality, width: int = BUCKET_SECONDS) -> DataFrame:
+def align(events: DataFrame, modality: Modality, width: int = BUCKET_SECONDS, keep: Sequence[str] = ()) -> DataFrame:
     """An accepted-event table in the aligned shape.
 
     ``events`` needs ``msg_id``, ``user_id``, ``event_time`` and the modality's
     five fields; the result has ``modality, msg_id, user_id, bucket_ts,
-    event_time`` and the 15 payload columns.
+    event_time``, the 15 payload columns and those named in ``keep``.
     """
     own = {f.aligned: F.col(f.name) for f in modality.fields}
     payload = [
@@ -48,6 +48,7 @@ def align(events: DataFrame, modality: Modality, width: int = BUCKET_SECONDS) ->
         floor_bucket(F.col("event_time"), width).alias("bucket_ts"),
         "event_time",
         *payload,
+        *keep,
     )
 
 
@@ -74,8 +75,8 @@ def fused_columns(order: Sequence[str] = ("event_time", "msg_id")) -> list[Colum
     ]
 
 
-def nest(fused: DataFrame, user: Column, created_at: Column | None = None) -> DataFrame:
-    """Fused columns to the context shape: one struct per modality, ``[]`` for missing lists."""
+def nest(fused: DataFrame, user: Column, created_at: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Fused columns to the context shape: one struct per modality, ``[]`` for missing lists; ``keep`` names columns to carry along."""
     if created_at is None:
         created_at = processing_time()
     blocks = []
@@ -93,6 +94,7 @@ def nest(fused: DataFrame, user: Column, created_at: Column | None = None) -> Da
         F.timestamp_seconds(F.col("bucket_ts")).alias("bucket_start"),
         created_at.alias("created_at"),
         *blocks,
+        *keep,
     )
 
 
@@ -117,28 +119,3 @@ def modality_counts(aligned: DataFrame, keys: Sequence[str] = ("user_id",)) -> D
     return aligned.groupBy(*keys, "bucket_ts").agg(
         *[F.count(F.when(F.col("modality") == m.name, 1)).alias(f"{m.name}_events") for m in MODALITIES]
     )
-
-
-def merge_contexts(existing: DataFrame, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
-    """Replace the touched contexts of a context table by their recomputed rows.
-
-    ``touched`` holds (user_id, context_id) keys whose events changed;
-    ``recomputed`` holds the fresh contexts of those keys (a key absent from it is
-    removed). Untouched rows stay as they are. A recomputed row equal to the
-    stored one apart from ``created_at`` keeps the stored row, so merging the same
-    records twice changes nothing.
-    """
-    keys = ["user_id", "context_id"]
-    payload = [c for c in existing.columns if c not in (*keys, "created_at")]
-    kept = existing.join(touched, keys, "left_anti")
-    old = existing.join(touched, keys, "left_semi").select(
-        *keys, F.struct(*payload).alias("old_payload"), F.col("created_at").alias("old_created_at")
-    )
-    fresh = recomputed.join(old, keys, "left")
-    same = F.col("old_payload").isNotNull() & F.col("old_payload").eqNullSafe(F.struct(*payload))
-    revised = fresh.select(
-        *keys,
-        *[c for c in existing.columns if c not in (*keys,) and c != "created_at" and c in payload],
-        F.when(same, F.col("old_created_at")).otherwise(F.col("created_at")).alias("created_at"),
-    )
-    return kept.unionByName(revised.select(*existing.columns))

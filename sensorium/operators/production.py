@@ -39,8 +39,16 @@ def _answer_events(media: DataFrame, responses: DataFrame, modality: Modality, k
         condition = condition & F.expr(
             f"received_at BETWEEN modification_time - INTERVAL {within} AND modification_time + INTERVAL {within}"
         )
-    joined = answers.join(files, condition).drop("file_path", "received_at")
-    joined = J.with_parsed(joined, "doc", F.col("raw"))
+    return answer_verdicts(answers.join(files, condition), modality, keep_failed)
+
+
+def answer_verdicts(answers: DataFrame, modality: Modality, keep_failed: bool = False) -> DataFrame:
+    """Answers with the verdict of the cleaning rules and the fields of the event they make.
+
+    ``answers`` has ``response_id``, ``raw`` and ``error``, and the ``media_path`` and ``modification_time`` of the file each is about.
+    """
+    failed = call_failed(F.col("error"), F.col("raw"))
+    joined = J.with_parsed(answers, "doc", F.col("raw"))
     text_name, labels_name, ref_name = (
         ("scene_description", "objects", "media_ref") if modality is VISION else ("transcript", "keywords", "audio_ref")
     )

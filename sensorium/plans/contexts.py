@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sensorium.functions.text import fold_label, fold_labels, strip_space
 from sensorium.functions.time import context_id, floor_bucket, utc_day
 from sensorium.operators.decode import accepted_events, decode_records, decode_topic
-from sensorium.operators.fusion import align, fuse, merge_contexts, modality_counts, union_all
+from sensorium.operators.fusion import align, fuse, modality_counts, union_all
 from sensorium.plans.topics import decoded_events
-from sensorium.schemas import AUDIO, FEATURE_NAMES, FEATURE_TYPES, FEATURES, LOCATION, MODALITIES, VISION
+from sensorium.schemas import AUDIO, CONTEXT, FEATURE_NAMES, FEATURE_TYPES, FEATURES, LOCATION, MODALITIES, VISION
 from sensorium.session import ensure_utc, work_folder
+from sensorium.sources import context_table
 from sensorium.sources.topics import read_topic_dump
 
 
@@ -289,35 +290,46 @@ def touched_contexts(all_records: dict[str, DataFrame], new_records: dict[str, D
     return union_all(frames).distinct()
 
 
-def backfill_merge(
-    spark: SparkSession, table: str, all_records: dict[str, DataFrame], new_records: dict[str, DataFrame], out: str
-) -> DataFrame:
-    """Merge contexts revised by ``new_records`` into the context table at ``table``; write to ``out``.
+def backfill_merge(spark: SparkSession, table: str, all_records: dict[str, DataFrame], new_records: dict[str, DataFrame]) -> bool:
+    """Merge contexts revised by ``new_records`` into the context table at ``table`` (see ``sources.context_table``).
 
-    Only touched buckets are recomputed, from the whole record history of their
-    messages' users; the rest of the table is copied unchanged.
+    Only touched buckets are recomputed, and only contexts that come out different are written, as one more run of revisions; the
+    files of all others stay as they are. False, with nothing written, when no context changed.
     """
-    existing = spark.read.parquet(table)
-    touched = touched_contexts(all_records, new_records)
-    recomputed = contexts_from_records(all_records, only=touched)
-    keys = touched.select("user_id", context_id(F.col("bucket_ts")).alias("context_id"))
-    merge_contexts(existing, recomputed, keys).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    keys = list(context_table.KEYS)
+    touched = touched_contexts(all_records, new_records).persist()
+    payload = [c for c in CONTEXT.fieldNames() if c not in (*keys, "created_at")]
+    version = lambda df, name: df.select(*keys, F.struct("created_at", F.struct(*payload).alias("payload")).alias(name))
+    asked = touched.select("user_id", context_id(F.col("bucket_ts")).alias("context_id"))
+    new = version(contexts_from_records(all_records, only=touched), "new")
+    old = version(context_table.read_table(spark, table).join(asked, keys, "left_semi"), "old")
+    differs = ~F.col("new.payload").eqNullSafe(F.col("old.payload"))
+    kept = F.coalesce("new", "old")
+    changed = new.join(old, keys, "full").where(differs).select(
+        *keys, kept["created_at"].alias("created_at"), *(kept["payload"][c].alias(c) for c in payload), F.col("new").isNull().alias("removed")
+    ).persist()
+    try:
+        if changed.isEmpty():
+            return False
+        context_table.write_revisions(changed, table, context_table.next_number(spark, table))
+        return True
+    finally:
+        changed.unpersist()
+        touched.unpersist()
 
 
 def context_backfill_merge(spark: SparkSession, folder: str, cutoff: str = "2024-03-16 00:00:00") -> DataFrame:
     """Contexts built from records before ``cutoff`` (UTC), then merged with the records after it.
 
-    The initial table and each merged version are written under the shared
-    checkpoint folder; the merge runs twice to show that repeating it changes
-    nothing.
+    The table lies under the shared checkpoint folder. The merge runs twice; the second time it finds nothing to write.
     """
     ensure_utc(spark)
-    base = work_folder(spark, "context_backfill_merge")
+    table = work_folder(spark, "context_backfill_merge")
     limit = F.to_utc_timestamp(F.lit(cutoff).cast("timestamp"), "UTC")
     all_records = {m.name: read_topic_dump(spark, folder, m) for m in MODALITIES}
     early = {k: v.where(F.col("broker_ts") < limit) for k, v in all_records.items()}
     late = {k: v.where(F.col("broker_ts") >= limit) for k, v in all_records.items()}
-    contexts_from_records(early).write.mode("overwrite").parquet(f"{base}/v0")
-    backfill_merge(spark, f"{base}/v0", all_records, late, f"{base}/v1")
-    return backfill_merge(spark, f"{base}/v1", all_records, late, f"{base}/v2")
+    context_table.write_revisions(contexts_from_records(early).withColumn("removed", F.lit(False)), table, 0)
+    while backfill_merge(spark, table, all_records, late):
+        pass
+    return context_table.read_table(spark, table)

@@ -8,11 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.functions.media import data_url, image_mime
-from sensorium.functions.text import strip_space
 from sensorium.operators.answers import alert_columns, decision_columns, with_doc
 from sensorium.operators.inference import Model, infer
-from sensorium.operators.production import audio_answers, event_columns, vision_answers
+from sensorium.operators.producers import describe, image_requests, summarize, transcribe
+from sensorium.operators.production import event_columns
 from sensorium.operators.situations import request_json
 from sensorium.plans.decisions import flatten_situations
 from sensorium.plans.media import media_files
@@ -21,17 +20,12 @@ from sensorium.schemas import AUDIO, VISION
 Factory = Callable[[], Model]
 
 
-def _as_responses(answers: DataFrame, kind: str) -> DataFrame:
-    return answers.select(
-        F.xxhash64("path", F.lit(kind)).alias("response_id"), F.lit(kind).alias("kind"),
-        F.col("path").alias("media_path"), "raw", "error",
-    )
+def _images(spark: SparkSession, folder: str) -> DataFrame:
+    return media_files(spark, folder).where(F.col("kind") == "image")
 
 
-def image_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Each image with its data URL, the request form of an image model."""
-    images = media_files(spark, folder).where(F.col("kind") == "image")
-    return images.withColumn("request", data_url(image_mime(F.col("suffix")), F.col("content")))
+def _clips(spark: SparkSession, folder: str) -> DataFrame:
+    return media_files(spark, folder).where(F.col("kind") == "audio")
 
 
 def image_descriptions(spark: SparkSession, folder: str, model_factory: Factory) -> DataFrame:
@@ -39,9 +33,7 @@ def image_descriptions(spark: SparkSession, folder: str, model_factory: Factory)
 
     Write this once and take events and quarantine from what was written; each reading calls the model again.
     """
-    requests = image_requests(spark, folder)
-    answers = infer(requests, model_factory, "request", keep=["path"])
-    return vision_answers(requests.select("path", "modification_time"), _as_responses(answers, "describe_image"), keep_failed=True)
+    return describe(_images(spark, folder), model_factory)
 
 
 def describe_images(spark: SparkSession, folder: str, model_factory: Factory) -> DataFrame:
@@ -52,26 +44,15 @@ def describe_images(spark: SparkSession, folder: str, model_factory: Factory) ->
 
 def transcribe_audio(spark: SparkSession, folder: str, model_factory: Factory) -> DataFrame:
     """Verbatim transcript of every clip: the model sees ``{"name", "content"}`` per clip."""
-    clips = media_files(spark, folder).where(F.col("kind") == "audio")
-    requests = clips.withColumn("request", F.struct("name", "content"))
-    answers = infer(requests, model_factory, "request", keep=["path", "user_id"])
-    return answers.select(
-        "path", "user_id", strip_space(F.col("raw")).alias("raw_transcript"), "error"
-    )
+    return transcribe(_clips(spark, folder), model_factory).select("path", "user_id", "raw_transcript", "error")
 
 
 def transcript_summaries(spark: SparkSession, folder: str, transcriber: Factory, summarizer: Factory) -> DataFrame:
     """The outcome of every clip: an audio event, or the ``reason`` why there is none, with the ``error`` of a failed call.
 
-    A clip without a transcript is not summarised; its error says which call failed, or that nobody speaks.
     Write this once and take events and quarantine from what was written; each reading calls the models again.
     """
-    clips = media_files(spark, folder).where(F.col("kind") == "audio").select("path", "modification_time")
-    spoken = F.length("raw_transcript") > 0
-    failed = F.coalesce("error", F.when(~F.coalesce(spoken, F.lit(False)), F.lit("no speech")))
-    texts = transcribe_audio(spark, folder, transcriber).withColumn("failed", failed)
-    answers = infer(texts, summarizer, "raw_transcript", keep=["path"], failed_col="failed")
-    return audio_answers(clips, _as_responses(answers, "summarize_transcript"), keep_failed=True)
+    return summarize(_clips(spark, folder), transcriber, summarizer)
 
 
 def summarize_transcripts(spark: SparkSession, folder: str, transcriber: Factory, summarizer: Factory) -> DataFrame:
@@ -82,7 +63,7 @@ def summarize_transcripts(spark: SparkSession, folder: str, transcriber: Factory
 
 def screen_image_hazards(spark: SparkSession, folder: str, model_factory: Factory) -> DataFrame:
     """Child-safety alerts for every image; an unreadable answer is an error row, never an all-clear."""
-    answers = with_doc(infer(image_requests(spark, folder), model_factory, "request", keep=["path", "user_id"]))
+    answers = with_doc(infer(image_requests(_images(spark, folder)), model_factory, "request", keep=["path", "user_id"]))
     return answers.select("path", "user_id", *alert_columns(F.col("error"), F.col("raw"), F.col("doc")))
 
 

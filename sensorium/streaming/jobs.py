@@ -26,7 +26,7 @@ from sensorium.sources.topics import event_json
 from sensorium.streaming.sinks import batch_writer, first_by, latest, multi_writer, read_batches
 
 
-def _start(df: DataFrame, checkpoint: str, sink, output_mode: str = "append", available_now: bool = True,
+def start_query(df: DataFrame, checkpoint: str, sink, output_mode: str = "append", available_now: bool = True,
            processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start ``df`` into ``sink`` with a checkpoint.
 
@@ -111,7 +111,7 @@ def start_decode(records: Mapping[str, DataFrame], table: str, checkpoint: str,
     keep each message's copy at the lowest (partition, offset), so redeliveries
     and late copies never produce a second row, across restarts too.
     """
-    return _start(topic_records(records), checkpoint, _decode_batch(table), **kw)
+    return start_query(topic_records(records), checkpoint, _decode_batch(table), **kw)
 
 
 def read_decode(spark: SparkSession, table: str) -> DataFrame:
@@ -178,7 +178,7 @@ def fusion_stream(records: Mapping[str, DataFrame], late: str = "merge", width:
 def start_fusion(records: Mapping[str, DataFrame], table: str, checkpoint: str, late: str = "merge",
                  output_mode: str = "update", **kw) -> StreamingQuery:
     """Start fusion; every emitted revision is written to the table's batch log."""
-    return _start(fusion_stream(records, late), checkpoint, batch_writer(table), output_mode=output_mode, **kw)
+    return start_query(fusion_stream(records, late), checkpoint, batch_writer(table), output_mode=output_mode, **kw)
 
 
 def print_contexts(records: Mapping[str, DataFrame], checkpoint: str, late: str = "merge",
@@ -237,7 +237,7 @@ def throughput_stream(records: Mapping[str, DataFrame], within: str | None = Non
 def start_throughput(
     records: Mapping[str, DataFrame], table: str, checkpoint: str, within: str | None = None, **kw
 ) -> StreamingQuery:
-    return _start(throughput_stream(records, within), checkpoint, batch_writer(table), output_mode="update", **kw)
+    return start_query(throughput_stream(records, within), checkpoint, batch_writer(table), output_mode="update", **kw)
 
 
 def read_throughput(spark: SparkSession, table: str) -> DataFrame:
@@ -270,7 +270,7 @@ def urgent_alert_stream(responses: DataFrame) -> DataFrame:
 
 
 def start_urgent_alerts(responses: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
-    return _start(urgent_alert_stream(responses), checkpoint, batch_writer(table), **kw)
+    return start_query(urgent_alert_stream(responses), checkpoint, batch_writer(table), **kw)
 
 
 def read_once(spark: SparkSession, table: str, key: str) -> DataFrame:
@@ -312,7 +312,7 @@ def start_vision_events(files: DataFrame, responses: DataFrame, table: str, chec
                            lambda b: b.where(F.col("reason").isNotNull()).select("response_id", "media_path", "reason")),
         }
     )
-    return _start(vision_answer_stream(files, responses, within), checkpoint, sink, **kw)
+    return start_query(vision_answer_stream(files, responses, within), checkpoint, sink, **kw)
 
 
 def decision_stream(situations: DataFrame, responses: DataFrame, within: str | None = None) -> DataFrame:
@@ -350,7 +350,7 @@ def start_decisions(situations: DataFrame, responses: DataFrame, table: str, che
             "quarantine": (table + "_quarantine", lambda b: b.where(F.col("error").isNotNull())),
         }
     )
-    return _start(decision_stream(situations, responses, within), checkpoint, sink, **kw)
+    return start_query(decision_stream(situations, responses, within), checkpoint, sink, **kw)
 
 
 __all__ = [

@@ -1,18 +1,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import os
 import re
 import unicodedata
 
 import brute
 import pytest
+from pyspark.sql import functions as F
 from table_folders import data_dir
 
 from sensorium.functions.media import day_folder, owner
 from sensorium.operators.fusion import align, fuse, union_all
 from sensorium.plans import contexts
-from sensorium.schemas import AUDIO, LOCATION, MODALITIES, VISION
+from sensorium.schemas import AUDIO, CONTEXT, LOCATION, MODALITIES, VISION
+from sensorium.sources import context_table
+from sensorium.sources.topics import read_topic_dump
 from test_topics import norm, raw_rows
 
 
@@ -159,6 +164,56 @@ def test_backfill_merge_equals_full_rebuild_and_is_idempotent(spark):
     assert sorted(map(str, merged.select(*cols).collect())) == sorted(map(str, full.select(*cols).collect()))
 
 
+def test_a_merge_writes_only_contexts_that_changed(spark, scratch):
+    folder, table = data_dir("odd"), f"{scratch}/contexts"
+    records = {m.name: read_topic_dump(spark, folder, m) for m in MODALITIES}
+    limit = F.lit("2024-03-16 00:00:00").cast("timestamp")
+    early = {k: r.where(F.col("broker_ts") < limit) for k, r in records.items()}
+    late = {k: r.where(F.col("broker_ts") >= limit) for k, r in records.items()}
+    first = contexts.contexts_from_records(early).withColumn("created_at", F.lit("at first")).withColumn("removed", F.lit(False))
+    context_table.write_revisions(first, table, 0)
+    before = {r.context_id + r.user_id: r for r in context_table.read_table(spark, table).collect()}
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{table}/**/*.parquet", recursive=True)}
+
+    assert contexts.backfill_merge(spark, table, records, late)
+    merged = {r.context_id + r.user_id: r for r in context_table.read_table(spark, table).collect()}
+    full = {r.context_id + r.user_id: r for r in contexts.context_fusion_batch(spark, folder).collect()}
+    payload = lambda r: tuple(r[c] for c in ("bucket_start", "vision", "audio", "location"))
+    assert {k: payload(r) for k, r in merged.items()} == {k: payload(r) for k, r in full.items()}
+    same = {k for k, r in before.items() if k in full and payload(full[k]) == payload(r)}
+    assert same and {k for k, r in merged.items() if r.created_at == "at first"} == same
+    written = spark.read.parquet(f"{table}/revisions/batch_id=1")
+    assert written.count() == len(merged) - len(same) + len(set(before) - set(full))
+
+    assert not contexts.backfill_merge(spark, table, records, late)
+    again = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{table}/**/*.parquet", recursive=True)}
+    assert files.items() <= again.items() and context_table.completed(spark, f"{table}/revisions", "batch_id") == [0, 1]
+
+
+def test_compaction_keeps_what_readers_see(spark, scratch):
+    table = f"{scratch}/contexts"
+    row = lambda user, n, text, gone=False: (user, f"ctx_{n}", dt.datetime(2024, 3, 1), text, gone)
+    blocks = [F.lit(None).cast(CONTEXT[m.name].dataType).alias(m.name) for m in MODALITIES]
+
+    def revise(number, *rows):
+        frame = spark.createDataFrame(rows, "user_id string, context_id string, bucket_start timestamp, created_at string, removed boolean")
+        context_table.write_revisions(frame.select("*", *blocks), table, number)
+
+    seen = lambda: sorted((r.user_id, r.context_id, r.created_at) for r in context_table.read_table(spark, table).collect())
+    stored = lambda: context_table.stored_rows(spark, table).count()
+    assert not context_table.compact(spark, table) and seen() == [] and context_table.next_number(spark, table) == 0
+    revise(0, row("a", 1, "one"), row("a", 2, "one"), row("b", 1, "one"))
+    revise(1, row("a", 1, "two"), row("b", 1, "two", True))
+    revise(1, row("a", 1, "a repeated batch changes nothing"))
+    want = [("a", "ctx_1", "two"), ("a", "ctx_2", "one")]
+    assert seen() == want and stored() == 5
+    assert context_table.compact(spark, table) and seen() == want and stored() == 2
+    assert not context_table.compact(spark, table) and context_table.next_number(spark, table) == 2
+    revise(2, row("a", 2, "three"), row("b", 1, "three"))
+    want = [("a", "ctx_1", "two"), ("a", "ctx_2", "three"), ("b", "ctx_1", "three")]
+    assert seen() == want and stored() == 4 and context_table.compact(spark, table) and seen() == want and stored() == 3
+
+
 def test_json_export_round_trip(spark, scratch):
     folder = data_dir("odd")
     out = contexts.context_json_export(spark, folder, f"{scratch}/export")
