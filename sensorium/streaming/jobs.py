@@ -10,6 +10,7 @@ Restarting a query with the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,16 @@ def start_query(df: DataFrame, checkpoint: str, sink, output_mode: str = "append
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def peak_state(query: StreamingQuery) -> tuple[int, int]:
+    """The most rows, and the most bytes, that a query's state held after any of its recent batches (see ``spark.sql.streaming.numRecentProgressUpdates``)."""
+    sizes = [(sum(s["numRowsTotal"] for s in p["stateOperators"]), sum(s["memoryUsedBytes"] for s in p["stateOperators"])) for p in map(_plain, query.recentProgress)]
+    return max((rows for rows, _ in sizes), default=0), max((size for _, size in sizes), default=0)
+
+
+def _plain(progress) -> dict:
+    return json.loads(progress.json)
+
+
 # Topic decoding ---------------------------------------------------------------
 
 
@@ -357,6 +368,7 @@ __all__ = [
     "decision_stream",
     "decode_stream",
     "fusion_stream",
+    "peak_state",
     "print_contexts",
     "read_contexts",
     "read_accepted",
