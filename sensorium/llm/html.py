@@ -7,9 +7,9 @@ class is valid if it spans enough pages, however few of its host's, and holds el
 inner one hang in an element of an outer one, and a block belongs to a class if it stands where elements of the class hang.
 So each type of page on a host has a template of its own inside that of the host.
 
-What is left are the slots, and they hold the text of a page. The names of elements and classes are a check afterwards:
-menus, headers, footers, sidebars, notices, adverts, forms and reader comments are slots of the template too, and
-go by their names. A page without slots of its own keeps what stands in its article or main element.
+What is left are the slots, and they hold the text of a page. The names of elements and classes only sort the slots afterwards:
+an advert or a reader's comment fills a slot too, and goes by its name. A heading that many pages share stays where text of the page
+follows it. A page without slots of its own keeps what stands in its article or main element.
 
 A template is a table of tokens, so that neither pages nor templates are ever gathered by host. A token on fewer pages than a
 class needs goes no further than the first count.
@@ -36,7 +36,7 @@ SMALL = 200_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|title|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
@@ -55,10 +55,17 @@ _HEAD = frozenset("base basefont bgsound link meta noframes".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open element of their kind.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements whose content is no text of the page, up to their end tag. Without one, they hide nothing.
+_HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("svg", "template", "object", "noscript")}
 _MAIN = frozenset(("article", "main"))
 #: Elements that never are surroundings, whatever their names say.
 _PAGE = _MAIN | {"html", "body"}
 _AROUND = frozenset("nav header footer aside form menu dialog button select textarea fieldset".split())
+#: Surroundings that never hold the page itself.
+_NEVER_WHOLE = frozenset("nav header footer aside menu button select textarea".split())
+#: Where running text stands, and the headings of parts.
+_PROSE = ("p/", "h1/", "h2/", "h3/", "h4/", "h5/", "h6/")
+_HEADINGS = _PROSE[2:]
 #: Whole names in class, id and role of what surrounds an article.
 _AROUND_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice notices alert sidebar widget "
@@ -69,24 +76,30 @@ _AROUND_WORDS = frozenset(
 )
 
 
-def _surrounds(tag: str, names: str) -> bool:
-    return tag not in _PAGE and (tag in _AROUND or not _AROUND_WORDS.isdisjoint(names.split()))
+def _surrounds(tag: str, names: str, inside: bool) -> bool:
+    """Whether an element surrounds the text. The header of an article belongs to it."""
+    words = set(names.split())
+    if tag == "header" and inside:
+        return not _AROUND_WORDS.isdisjoint(words - {"header", "page-header"})
+    return tag not in _PAGE and (tag in _AROUND or not _AROUND_WORDS.isdisjoint(words))
 
 
-def blocks(page: str | None) -> tuple[list[tuple[str, bool, str]], list[tuple[str, str]]]:
-    """``(text, in main element, place)`` for each block outside menus, adverts and the like, and ``(name, place)`` of all elements.
+def blocks(page: str | None) -> tuple[list[tuple[str, bool, str, bool]], list[tuple[str, str]]]:
+    """``(text, in main element, place, in surroundings)`` for each block, and ``(name, place)`` of all elements.
 
     A place is the path of the elements around. An element with a class, id or role is also listed with these names.
 
-    An element around the main or article element is no surrounding, such as a form that wraps the page. An article inside
-    another is a comment or a teaser by the rules of HTML, so what holds only such articles may be one.
+    An element around the main or article element is no surrounding, such as a form that wraps the page; nor is the one that holds most
+    text where none stands outside. An article inside another is a comment or a teaser by the rules of HTML, so what holds only such
+    articles may be one.
     """
     found: list[tuple[str, bool, str, int]] = []
     elements: list[tuple[str, str]] = []
     line: list[str] = []
     stack: list[tuple[str, int, bool, str]] = []  # name, the nearest surrounding it is in, in a main element, path
     top = ("", 0, False, "")
-    outer, wraps = [0], [True]  # of each surrounding: the one around it, and whether it holds a main element
+    # Of each surrounding: the one around it, whether it holds a main element, and whether it may be the whole page.
+    outer, wraps, may_wrap = [0], [True], [False]
 
     def close() -> None:
         text = " ".join(html.unescape("".join(line)).split())
@@ -95,12 +108,19 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool, str]], list[tuple[st
             found.append((text, inside, place, near))
         line.clear()
 
-    at, page = 0, page or ""
+    at, page, unclosed = 0, page or "", set()
     for token in _TOKEN.finditer(page):
+        if token.start() < at:  # inside a hidden element
+            continue
         if token.start() > at:
             line.append(page[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
+        if tag in _HIDDEN and not token[2] and not token[4].endswith("/") and tag not in unclosed:
+            if end := _HIDDEN[tag].search(page, at):
+                at = end.end()
+                continue
+            unclosed.add(tag)
         if tag in _PARTS:
             line.append(" ")
         if not tag or tag in _INLINE or tag == "br":
@@ -127,24 +147,48 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool, str]], list[tuple[st
                 wraps[around] = True
                 around = outer[around]
         if tag not in _VOID and not token[4].endswith("/"):
-            if _surrounds(tag, names):
+            if _surrounds(tag, names, inside):
                 outer.append(near)
                 wraps.append(False)
+                may_wrap.append(tag not in _NEVER_WHOLE)
                 near = len(outer) - 1
             stack.append((tag, near, inside or tag in _MAIN, f"{place}{tag}/"))
     line.append(page[at:])
     close()
-    kept = [True]
-    for around, whole in zip(outer[1:], wraps[1:], strict=True):
-        kept.append(whole and kept[around])
-    return [(text, inside, place) for text, inside, place, near in found if kept[near]], elements
+
+    def outside() -> list[bool]:
+        kept = [True]
+        for around, whole in zip(outer[1:], wraps[1:], strict=True):
+            kept.append(whole and kept[around])
+        return kept
+
+    kept = outside()
+    if not any(kept[near] for *_, near in found):
+        held = Counter()
+        for text, _, place, near in found:
+            while near and place.endswith(_PROSE):
+                held[near] += len(text)
+                near = outer[near]
+        whole = max((k for k in held if may_wrap[k]), key=lambda k: (held[k], -k), default=0)
+        while whole:
+            wraps[whole] = True
+            whole = outer[whole]
+        kept = outside()
+    return [(text, inside, place, not kept[near]) for text, inside, place, near in found], elements
 
 
 def main_text(page: str | None, template: Container[int], host: str = "") -> str:
-    """The blocks that are not in the template, or else those in a main element, with blank lines between them."""
-    found, _ = blocks(page)
-    slots = [text for text, _, place in found if _key(host, place, text) not in template]
-    return "\n\n".join(slots or [text for text, inside, _ in found if inside])
+    """The slots of the template that do not surround the text, or else the blocks in a main element, with blank lines between them."""
+    found = [(text, inside, place) for text, inside, place, around in blocks(page)[0] if not around]
+    slots, follows = [], ""  # from the end: the place of the text below
+    for text, _, place in reversed(found):
+        own = _key(host, place, text) not in template
+        if own or (place.endswith(_HEADINGS) and follows.startswith(place[: place.rindex("h")])):
+            slots.append(text)
+            follows = place if own else follows
+        else:
+            follows = ""
+    return "\n\n".join(slots[::-1] or [text for text, inside, _ in found if inside])
 
 
 def _key(*parts: object) -> int:
@@ -158,7 +202,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, source, page in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
             found, elements = blocks(source.as_py())
             traces: dict[int, int] = {}
-            for element, tokens in ((True, Counter(elements)), (False, Counter((text, place) for text, _, place in found))):
+            for element, tokens in ((True, Counter(elements)), (False, Counter((text, place) for text, _, place, _ in found))):
                 for (token, place), n in tokens.items():
                     trace = traces.get(n) or traces.setdefault(n, _key(page, n))
                     for column, value in zip(columns, (_key(host, place, token), element, place, page, trace), strict=True):

@@ -61,3 +61,25 @@ def test_each_type_of_page_has_its_own_template(spark, monkeypatch):
     assert {(r.page_id, r.text) for r in extract(frame).collect()} == want
     monkeypatch.setattr(html, "SMALL", 1)
     assert {(r.page_id, r.text) for r in extract(frame).collect()} == want
+
+
+def test_no_element_swallows_the_text_after_it():
+    for odd in ("<svg-icon></svg-icon>", "<svg class=x />", "<svg>", "<title-card>", "<object-view></object-view>", "<svg><text>No</text></svg>", "<template><p>No</p></template>", "<object data=x>"):
+        assert main_text(f"<article><p>A</p>{odd}<p>B</p></article>", set()) == "A\n\nB", odd
+
+
+def test_headers_of_articles_and_forms_around_pages_are_no_surroundings():
+    assert main_text('<header>Site</header><article><header class="header"><h1>Title</h1></header><p>Text</p></article>', set()) == "Title\n\nText"
+    assert main_text("<form><nav><p>Home</p></nav><h1>Title</h1><p>Text</p><footer><p>Us</p></footer></form>", set()) == "Title\n\nText"
+    assert main_text('<div class="cookie">Yes?</div><form><div class="menu">Home</div><p>Text</p></form>', set()) == "Text"
+    assert main_text("<form><label>Name</label></form>", set()) == ""
+
+
+def test_shared_headings_stay_above_text_and_nameless_menus_go(spark):
+    page = lambda k: (
+        "<body><div><ul><li>Home<li>Recipes</ul></div><div><h2>Popular</h2><p>Soup for all</p></div>"
+        f"<article><h1>Dish {k}</h1><h2>Ingredients</h2><p>{k} eggs</p><h2>Method</h2><h3>Quick</h3><p>Stir {k} times</p></article></body>"
+    )
+    frame = spark.createDataFrame([(k, f"https://a.example/{k}", page(k)) for k in range(8)], "page_id long, url string, html string")
+    want = {(k, f"Dish {k}\n\nIngredients\n\n{k} eggs\n\nMethod\n\nQuick\n\nStir {k} times") for k in range(8)}
+    assert {(r.page_id, r.text) for r in extract(frame).collect()} == want
