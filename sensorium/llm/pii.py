@@ -14,6 +14,8 @@ one edge per distinct pair of pattern and value, counted before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ ROUNDS = 3
 _VALUE, _START = "0", "1"
 _SPACE = r"[\x20\x09-\x0D]+"
 
+#: Entries of an array that are put together at a time.
+_BLOCK = 128
 _SPANS = "array<struct<start: int, end: int, value: string, before: array<string>>>"
 
 
@@ -55,6 +59,34 @@ def _luhn(value: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it appears."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` in runs of ``_BLOCK``. An array cannot grow in place, so long ones are built from short ones."""
+
+    def cut(all_items: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(all_items), F.lit(_BLOCK)), lambda k: k < F.size(all_items))
+        # Entries are picked one by one, because a slice would copy the whole array first.
+        return F.transform(starts, lambda k: F.transform(F.sequence(k, F.least(k + _BLOCK, F.size(all_items)) - 1), lambda j: F.get(all_items, j)))
+
+    return _let(items, cut)
+
+
+def _running(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each number what ``add`` makes of it and all before it, beginning with zero. Blocks first, then inside each block."""
+    fold = lambda values: F.aggregate(values, F.array(F.lit(0)), lambda done, n: F.array_append(done, add(F.element_at(done, -1), n)))
+
+    def whole(inner: Column) -> Column:
+        before = fold(F.transform(inner, lambda done: F.element_at(done, -1)))
+        shifted = F.zip_with(inner, F.slice(before, F.lit(1), F.size(inner)), lambda done, first: F.transform(F.slice(done, 2, _BLOCK), lambda n: add(first, n)))
+        return F.flatten(shifted)
+
+    return _let(F.transform(_blocks(numbers), fold), whole)
+
+
 def matches(text: Column, pattern: str, sign: str) -> Column:
     """All matches of a pattern with their code point offsets and the two words before each, where a mark stands for a match.
 
@@ -63,22 +95,56 @@ def matches(text: Column, pattern: str, sign: str) -> Column:
     """
     found = F.when(text.rlike(sign), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
+    def read(piece: Column, value: Column) -> Column:
+        named = lambda words: F.named_struct(
+            F.lit("length"), F.length(piece) + F.length(value), F.lit("value"), value, F.lit("last"), F.try_element_at(words, F.lit(-1)), F.lit("second"), F.try_element_at(words, F.lit(-2))
+        )
+        return _let(_words(piece), named)
+
+    def span(entries: Column, ends: Column) -> Column:
+        # What stands before a piece: the mark of the match there, or of the start.
+        mark = lambda i: F.when(i > 0, _VALUE).otherwise(_START)
+        before = lambda e, i: F.when(e["last"].isNotNull(), F.array(F.coalesce(e["second"], mark(i)), e["last"])).otherwise(
+            F.array(F.when(i > 0, F.coalesce(F.get(entries, i - 1)["last"], mark(i - 1))).otherwise(_START), mark(i))
+        )
+        return F.transform(entries, lambda e, i: F.struct(
+            (F.get(ends, i) - F.length(e["value"])).alias("start"), F.get(ends, i).alias("end"), e["value"].alias("value"), before(e, i).alias("before")
+        ))
+
     def place(values: Column) -> Column:
-        pairs = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values, lambda piece, value: F.named_struct(F.lit("piece"), piece, F.lit("value"), value))
-        return F.aggregate(pairs, F.array().cast(_SPANS), lambda spans, pair: F.array_append(spans, _span(F.try_element_at(spans, F.lit(-1)), pair)))
+        pieces = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
+        sums = lambda entries: _running(F.transform(entries, lambda e: e["length"]), lambda a, b: a + b)
+        return _let(F.zip_with(pieces, values, read), lambda entries: _let(sums(entries), lambda ends: span(entries, ends)))
 
-    return F.transform(F.array(found), lambda v: F.when(F.size(v) > 0, place(v)).otherwise(F.array().cast(_SPANS)))[0]
+    return _let(found, lambda v: F.when(F.size(v) > 0, place(v)).otherwise(F.array().cast(_SPANS)))
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _SPACE), "")
 
 
-def _span(last: Column, pair: Column) -> Column:
-    start = F.coalesce(last["end"], F.lit(0)) + F.length(pair["piece"])
-    earlier = F.coalesce(F.array_append(last["before"], F.lit(_VALUE)), F.array(F.lit(_START), F.lit(_START)))
-    before = F.slice(F.concat(earlier, _words(pair["piece"])), -2, 2)
-    return F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"), before.alias("before"))
+def _beside(words: Column, base: Column) -> Column:
+    """For each of ``words``, in order: whether it begins ``within`` a span of ``base``, and whether such a span ``starts`` in it.
+
+    Words do not overlap. So in one list of both by place, only a word's right neighbour can start in it.
+    """
+    entry = lambda side: lambda s: F.named_struct(F.lit("at"), s["start"], F.lit("side"), F.lit(side), F.lit("end"), s["end"])
+    merged = F.sort_array(F.concat(F.transform(words, entry(0)), F.transform(base, entry(1))))
+
+    def flags(ordered: Column) -> Column:
+        reach = _running(F.transform(ordered, lambda m: F.when(m["side"] == 1, m["end"]).otherwise(0)), F.greatest)
+
+        def judged(reached: Column) -> Column:
+            right = lambda k: F.get(ordered, k + 1)
+            each = F.transform(ordered, lambda m, k: F.named_struct(
+                F.lit("side"), m["side"], F.lit("within"), F.get(reached, k) > m["at"],
+                F.lit("starts"), F.coalesce((right(k)["side"] == 1) & (right(k)["at"] < m["end"]), F.lit(False)),
+            ))
+            return F.filter(each, lambda e: e["side"] == 0)
+
+        return _let(reach, judged)
+
+    return _let(merged, flags)
 
 
 def fixed_forms(text: Column) -> dict[str, Column]:
@@ -105,13 +171,12 @@ def _search(docs: DataFrame, id_column: str, text: str) -> DataFrame:
         F.array(F.when(~before[0].isin(*marks) | ~before[1].isin(*marks), F.array_join(before, " ")), F.when(~before[1].isin(*marks), before[1])),
         lambda p: p.isNotNull(),
     )
-    starts = lambda w: F.exists("base", lambda b: (w["start"] <= b["start"]) & (b["start"] < w["end"]))
-    within = lambda w: F.exists("base", lambda b: (b["start"] < w["start"]) & (w["start"] < b["end"]))
+    beside = F.zip_with("words", _beside(F.col("words"), F.col("base")), lambda w, b: F.struct(w.alias("w"), b["within"].alias("within"), b["starts"].alias("starts")))
     candidates = F.transform(
-        F.filter("words", lambda w: ~within(w) & (starts(w) | (F.length(_digits(w["value"])) >= LEAST_DIGITS))),
-        lambda w: F.struct(
-            w["start"].alias("start"), w["end"].alias("end"), F.regexp_replace(w["value"], r"^\p{Punct}+|\p{Punct}++$", "").alias("value"),
-            patterns(w["before"]).alias("patterns"), starts(w).alias("seed"),
+        F.filter(beside, lambda c: ~c["within"] & (c["starts"] | (F.length(_digits(c["w"]["value"])) >= LEAST_DIGITS))),
+        lambda c: F.struct(
+            c["w"]["start"].alias("start"), c["w"]["end"].alias("end"), F.regexp_replace(c["w"]["value"], r"^\p{Punct}+|\p{Punct}++$", "").alias("value"),
+            patterns(c["w"]["before"]).alias("patterns"), c["starts"].alias("seed"),
         ),
     )
     return forms.select("id", "text_hash", base.alias("base"), "words").select("id", "text_hash", "base", candidates.alias("candidates"))
@@ -165,20 +230,32 @@ def find_identifiers(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets; spans that overlap become one."""
+    """The text with every span replaced by its kind in angle brackets; spans that overlap become one. Spans are ordered by start."""
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    done = F.aggregate(
-        spans, start,
-        lambda state, s: F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] < state["at"], state["text"]).otherwise(
-                F.concat(state["text"], text.substr(state["at"] + 1, s["start"] - state["at"]), F.get(names, s["kind"]))
-            ).alias("text"),
-        ),
-        lambda state: F.concat(state["text"], text.substr(state["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+    def part(block: Column, done: Column) -> Column:
+        """The text from ``done``, where the spans before this block end, to the end of its own spans."""
+        last = F.greatest(done, F.array_max(F.transform(block, lambda s: s["end"])))
+        return _let(text.substr(done + 1, last - done), lambda piece: F.aggregate(
+            block, F.struct(done.alias("at"), F.lit("").alias("text")),
+            lambda state, s: F.struct(
+                F.greatest(state["at"], s["end"]).alias("at"),
+                F.when(s["start"] < state["at"], state["text"]).otherwise(
+                    F.concat(state["text"], piece.substr(state["at"] - done + 1, s["start"] - state["at"]), F.get(names, s["kind"]))
+                ).alias("text"),
+            ),
+            lambda state: state["text"],
+        ))
+
+    def whole(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda s: s["end"])))
+        joined = lambda done: F.concat(
+            F.array_join(F.transform(blocks, lambda block, k: part(block, F.when(k > 0, F.get(done, k - 1)).otherwise(0))), ""),
+            text.substr(F.element_at(done, -1) + 1, F.length(text)),
+        )
+        return _let(_running(ends, F.greatest), joined)
+
+    return F.when(F.size(spans) > 0, _let(_blocks(spans), whole)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,33 @@ def test_labels_and_values_are_patterns_and_found_values_hide_everywhere(spark):
     assert sorted((r.doc_id, r.spans) for r in extra) == [(100, "id:16:25"), (101, "id:9:18"), (102, "id:7:19"), (104, "id:7:16")]
 
 
+def test_many_matches_in_one_text(spark):
+    """Long lists of numbers and addresses, across the borders of the blocks they are worked on in, and found in time that grows with their number."""
+    rng = random.Random(5)
+    bits = ["+1 555 010 9999,", "a@b.c", "1.2.3.4", "é 12345 x", "word", "7"]
+    texts = [" ".join(rng.choice(bits) for _ in range(n)) for n in (127, 128, 129, 400, 5000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.find_identifiers(frame).select("doc_id", "base", pii.listed(F.col("base")).alias("listed")).join(frame, "doc_id")
+    for r in found.select("doc_id", "listed", "base", pii.redact(F.col("text"), F.col("base")).alias("hidden")).collect():
+        text = texts[r.doc_id]
+        assert r.listed == by_hand(text)
+        parts, at = [], 0
+        for s in r.base:
+            if s.start >= at:
+                parts += [text[at : s.start], f"<{pii.KINDS[s.kind].upper()}>"]
+            at = max(at, s.end)
+        assert r.hidden == "".join(parts) + text[at:]
+
+    def seconds(n):
+        long = spark.createDataFrame([(1, "a 1.2.3.4 b@c.de " * n)], "doc_id long, text string")
+        begin = time.monotonic()
+        assert pii.find_identifiers(long).select(F.size("base")).first()[0] == 2 * n
+        return time.monotonic() - begin
+
+    seconds(100)
+    assert seconds(40_000) < 5 * seconds(10_000) + 10
+
+
 def test_redaction_joins_overlaps(spark):
     frame = spark.createDataFrame([("ab+1 555 010 9999cd", [(2, 3, 17), (3, 2, 17)]), ("plain", []), (None, [])], "text string, spans array<struct<start: int, kind: int, end: int>>")
     assert [r[0] for r in frame.select(pii.redact(F.col("text"), F.col("spans"))).collect()] == ["ab<PHONE>cd", "plain", None]
