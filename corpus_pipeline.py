@@ -8,6 +8,8 @@ Each stage takes the documents that the one before it kept, and returns document
 4. ``personal_data``: personal data is replaced by its kind.
 5. ``mixing``: documents are repeated so that sources have their target weights, and shuffled.
 
+Every stage takes null and empty texts, repeated rows, empty tables and further columns; what becomes of them stands at the stage.
+
 ``run`` writes what each stage returns as Parquet under the session's checkpoint folder and reads it back, so a
 stage never repeats the work of the ones before it.
 """
@@ -45,26 +47,30 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity stays under the threshold; null and empty texts stay."""
+    """Documents whose toxicity stays under the threshold. Null and empty texts stay, and of repeated rows all or none."""
     model = toxicity.train(docs, _table(spark, folder, "labels"))
-    return toxicity.score(docs, model, name="__toxicity").where(F.col("__toxicity.score") < toxicity.THRESHOLD).drop("__toxicity")
+    silent = F.coalesce(F.length("text"), F.lit(0)) == 0
+    return toxicity.score(docs, model, name="__toxicity").where(silent | (F.col("__toxicity.score") < toxicity.THRESHOLD)).drop("__toxicity")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the least id. Repeated rows of one id count as
-    one document; documents without an id cannot be chosen by it and stay."""
+    """One document of each near-duplicate group, the one with the least id. Rows that repeat an id count as
+    one document, and the row whose text has the least hash stays. Null and empty texts are copies of each other. Documents without an id
+    cannot be chosen by it and stay."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
     gone = _light(groups.where("doc_id != component_id").select("doc_id").distinct())
     kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
     repeated = _light(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.xxhash64("text"), "text")).alias("row")
+    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*")
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without the passages they share with benchmark items; a text of nothing else goes."""
+    """Texts without the passages they share with benchmark items; a text of nothing else goes.
+    Null and empty texts stay, and every repeated row is treated alike."""
     found = decontamination.find_passages(docs, _table(spark, folder, "benchmark"), name="__found")
     clean = F.col("__found.clean")
     left = found.where(clean.isNull() | clean.rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
@@ -72,7 +78,7 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts with personal data replaced by its kind."""
+    """Texts with personal data replaced by its kind. All rows stay: null and empty texts as they are, repeated ones treated alike."""
     found = pii.find_identifiers(docs).where("size(spans) > 0").select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__spans")
     )
@@ -83,7 +89,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents repeated so that each source weighs the square root of its size, shuffled; ``copy`` numbers the copies."""
+    """The documents repeated so that each source weighs the square root of its size, shuffled; ``copy`` numbers the copies.
+    Texts play no part, so null and empty ones count like others. Repeated rows are repeated equally often."""
     return mixing.mix(docs, mixing.repetition_rates(docs, mixing.temperature_weights(docs)))
 
 
