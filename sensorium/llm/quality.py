@@ -21,6 +21,8 @@ from sensorium.llm.lineage import materialise
 SLOTS = 1 << 16
 THRESHOLD = -0.2
 WINDOW = 5
+#: Trusted documents that shape the trusted distribution at most. Their ids are sent to every task, so that no text is shuffled.
+MAX_TRUSTED = 200_000
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -82,12 +84,14 @@ def slots(tokens: Column) -> Column:
     )
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text: str = "text", max_trusted: int = MAX_TRUSTED) -> DataFrame:
     """``(slot, ratio)`` for every slot: how much likelier it is in trusted documents than in the corpus (natural log).
 
-    ``trusted`` lists ids in its first column, and every document with one of them counts. Both distributions are smoothed by one count per slot.
+    ``trusted`` lists ids in its first column; up to ``max_trusted`` of them count, those with the least hashes. The corpus
+    distribution counts every document. Both are smoothed by one count per slot.
     """
-    chosen = trusted.select(F.col(trusted.columns[0]).alias("trusted")).where("trusted is not null").distinct()
+    ids = trusted.select(F.col(trusted.columns[0]).alias("trusted")).where("trusted is not null").distinct()
+    chosen = F.broadcast(ids.orderBy(F.xxhash64("trusted"), "trusted").limit(max_trusted))
     found = (
         docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(chosen, F.col("id") == F.col("trusted"), "left")
         .select(F.col("trusted").isNotNull().cast("int").alias("good"), words(F.col("text")).alias("tokens"))
