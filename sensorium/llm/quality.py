@@ -77,11 +77,11 @@ def counts(text: Column, tokens: Column) -> dict[str, Column]:
 
 def slots(tokens: Column) -> Column:
     """The slot of every word and of every pair of neighbours."""
-    pairs = F.zip_with(tokens, F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return F.transform(
-        F.concat(F.transform(tokens, lambda w: F.xxhash64(w)), F.filter(pairs, lambda p: p.isNotNull())),
-        lambda h: F.pmod(h, F.lit(SLOTS)).cast("int"),
-    )
+    slot = lambda h: F.pmod(h, F.lit(SLOTS)).cast("int")
+    # Words are hashed once; a pair is hashed from two numbers.
+    return _let(F.transform(tokens, lambda w: F.xxhash64(w)), lambda hashes: F.concat(
+        F.transform(hashes, slot), F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: slot(F.xxhash64(h, F.get(hashes, i + 1))))
+    ))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text: str = "text", max_trusted: int = MAX_TRUSTED) -> DataFrame:
