@@ -111,10 +111,9 @@ def decode_topic(
 
 
 def accepted_events(decoded: DataFrame, modality: Modality) -> DataFrame:
-    """Accepted events with the decode columns: msg_id, user_id, event_time, timestamp and payload."""
-    return decoded.where(F.col("reason").isNull()).select(
-        "msg_id", "user_id", "event_time", *[f.name for f in modality.fields]
-    )
+    """Accepted events with the decode columns: msg_id, user_id, event_time, and those of timestamp and payload that were decoded."""
+    fields = [f.name for f in modality.fields if f.name in decoded.columns]
+    return decoded.where(F.col("reason").isNull()).select("msg_id", "user_id", "event_time", *fields)
 
 
 def rejected_records(decoded: DataFrame, topic: str) -> DataFrame:

@@ -32,11 +32,11 @@ def aligned_columns() -> list[tuple[str, object]]:
 def align(events: DataFrame, modality: Modality, width: int = BUCKET_SECONDS, keep: Sequence[str] = ()) -> DataFrame:
     """An accepted-event table in the aligned shape.
 
-    ``events`` needs ``msg_id``, ``user_id``, ``event_time`` and the modality's
-    five fields; the result has ``modality, msg_id, user_id, bucket_ts,
+    ``events`` needs ``msg_id``, ``user_id`` and ``event_time``; those of the modality's
+    five fields that it lacks become null. The result has ``modality, msg_id, user_id, bucket_ts,
     event_time``, the 15 payload columns and those named in ``keep``.
     """
-    own = {f.aligned: F.col(f.name) for f in modality.fields}
+    own = {f.aligned: F.col(f.name) for f in modality.fields if f.name in events.columns}
     payload = [
         (own[name] if name in own else F.lit(None).cast(dtype)).alias(name)
         for name, dtype in aligned_columns()

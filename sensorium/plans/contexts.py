@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ from sensorium.sources import context_table
 from sensorium.sources.topics import read_topic_dump
 
 
-def aligned_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted events of the three topics in one sparse 17-column table with bucket keys."""
+def aligned_events(spark: SparkSession, folder: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Accepted events of the three topics in one sparse 17-column table with bucket keys; payload fields not in ``fields`` stay null."""
     ensure_utc(spark)
-    return union_all([align(decoded_events(spark, folder, m), m) for m in MODALITIES])
+    return union_all([align(decoded_events(spark, folder, m, fields), m) for m in MODALITIES])
 
 
 def context_fusion_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,16 +34,13 @@ def context_fusion_global(spark: SparkSession, folder: str) -> DataFrame:
     return fuse(aligned_events(spark, folder), keys=())
 
 
-def has(block: str) -> Column:
-    return F.col(f"{block}.timestamp").isNotNull()
-
-
 def modality_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and day: contexts, contexts per modality, and contexts combining two or three."""
-    ctx = context_fusion_batch(spark, folder)
-    n = sum(has(m.name).cast("int") for m in MODALITIES)
+    counts = modality_counts(aligned_events(spark, folder, ()), keys=("user_id",))
+    seen = {m.name: F.col(f"{m.name}_events") > 0 for m in MODALITIES}
+    n = sum(c.cast("int") for c in seen.values())
     return (
-        ctx.select("user_id", utc_day(F.col("bucket_start")).alias("day"), *[has(m.name).alias(m.name) for m in MODALITIES], n.alias("n"))
+        counts.select("user_id", utc_day(F.timestamp_seconds("bucket_ts")).alias("day"), *[c.alias(name) for name, c in seen.items()], n.alias("n"))
         .groupBy("user_id", "day")
         .agg(
             F.count(F.lit(1)).alias("contexts"),
@@ -54,7 +53,7 @@ def modality_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def bucket_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Contexts where some modality had two or more events, with the events per modality."""
-    counts = modality_counts(aligned_events(spark, folder), keys=("user_id",))
+    counts = modality_counts(aligned_events(spark, folder, ()), keys=("user_id",))
     return counts.where(
         (F.col("vision_events") >= 2) | (F.col("audio_events") >= 2) | (F.col("location_events") >= 2)
     ).select("user_id", context_id(F.col("bucket_ts")).alias("context_id"), "vision_events", "audio_events", "location_events")
@@ -66,7 +65,7 @@ def top_objects_by_place(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     Counting happens per (place, object) with partial aggregation; only the
     aggregated counts, one row per distinct object at a place, are ranked.
     """
-    ctx = context_fusion_batch(spark, folder)
+    ctx = fuse(aligned_events(spark, folder, ("objects", "place_label")))
     # Only contexts with a place and objects can count; filter before the Python fold.
     candidates = ctx.where(F.col("location.place_label").isNotNull() & (F.size("vision.objects") > 0))
     pairs = (
@@ -85,7 +84,7 @@ def top_objects_by_place(spark: SparkSession, folder: str, k: int = 5) -> DataFr
 def keyword_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and keyword: spoken events containing it and their distinct users."""
     ensure_utc(spark)
-    events = decoded_events(spark, folder, AUDIO)
+    events = decoded_events(spark, folder, AUDIO, ("keywords",))
     kw = F.array_distinct(
         F.filter(F.transform("keywords", lambda s: F.lower(strip_space(s))), lambda s: F.length(s) > 0)
     )
@@ -98,7 +97,7 @@ def keyword_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 def zone_time_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's share of a user's location events per day."""
     ensure_utc(spark)
-    events = decoded_events(spark, folder, LOCATION)
+    events = decoded_events(spark, folder, LOCATION, ("zone_type",))
     zone = F.lower(strip_space(F.col("zone_type")))
     zone = F.when(zone.isNull() | (F.length(zone) == 0), F.lit("unknown")).otherwise(zone)
     counts = events.select("user_id", utc_day(F.col("event_time")).alias("day"), zone.alias("zone")).groupBy(
@@ -121,7 +120,7 @@ def silent_source_gaps(spark: SparkSession, folder: str, min_gap_s: int = 300, c
     """
     ensure_utc(spark)
     frames = [
-        decoded_events(spark, folder, m).select("user_id", F.lit(m.table).alias("topic"), "event_time")
+        decoded_events(spark, folder, m, ()).select("user_id", F.lit(m.table).alias("topic"), "event_time")
         for m in MODALITIES
     ]
     times = union_all(frames).withColumn("chunk", F.floor(F.unix_seconds("event_time") / F.lit(chunk_s)))
@@ -159,7 +158,7 @@ def silent_source_gaps(spark: SparkSession, folder: str, min_gap_s: int = 300, c
 def transcript_search(spark: SparkSession, folder: str, term: str = "keys") -> DataFrame:
     """Spoken events whose transcript holds ``term`` as a whole word, case-insensitively."""
     ensure_utc(spark)
-    events = decoded_events(spark, folder, AUDIO)
+    events = decoded_events(spark, folder, AUDIO, ("transcript",))
     # Lower case also keeps the end mark of the quotation, \E, out of the term.
     pattern = rf"(?<![\p{{L}}\p{{N}}])\Q{term.lower()}\E(?![\p{{L}}\p{{N}}])"
     return events.where(F.lower(F.col("transcript")).rlike(pattern)).select(
@@ -175,7 +174,7 @@ def approx_top_objects(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     distributed top-k, so nothing large reaches one task.
     """
     ensure_utc(spark)
-    events = decoded_events(spark, folder, VISION)
+    events = decoded_events(spark, folder, VISION, ("objects",))
     objs = F.array_distinct(
         F.filter(F.transform("objects", lambda s: F.lower(strip_space(s))), lambda s: F.length(s) > 0)
     )

@@ -34,9 +34,9 @@ def decoded_topic(
     return decode_topic(read_topic_dump(spark, folder, modality), modality, keep_value, keep_arrival, fields)
 
 
-def decoded_events(spark: SparkSession, folder: str, modality: Modality) -> DataFrame:
-    """Accepted events of a topic, one per message."""
-    return accepted_events(decoded_topic(spark, folder, modality), modality)
+def decoded_events(spark: SparkSession, folder: str, modality: Modality, fields: Sequence[str] | None = None) -> DataFrame:
+    """Accepted events of a topic, one per message, with the named ``fields`` (all by default); no other field is shuffled."""
+    return accepted_events(decoded_topic(spark, folder, modality, fields=fields), modality)
 
 
 def decode_vision_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +157,7 @@ def topic_volume_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def accepted_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted events of all topics with topic (table name), event_time and broker_ts."""
     frames = [
-        decoded_topic(spark, folder, m, keep_arrival=True)
+        decoded_topic(spark, folder, m, keep_arrival=True, fields=())
         .where(F.col("reason").isNull())
         .select(F.lit(m.table).alias("topic"), "msg_id", "user_id", "event_time", "broker_ts")
         for m in MODALITIES
@@ -198,7 +198,7 @@ def approx_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
     """(day, modality, user_id) of every accepted event."""
     frames = [
-        decoded_events(spark, folder, m).select(
+        decoded_events(spark, folder, m, ()).select(
             utc_day(F.col("event_time")).alias("day"), F.lit(m.name).alias("modality"), "user_id"
         )
         for m in MODALITIES
