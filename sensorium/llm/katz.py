@@ -1,15 +1,16 @@
-"""A word bigram model with Katz backoff, fitted to a corpus and evaluated on every text.
+"""A word n-gram model with Katz backoff, fitted to a corpus and evaluated on every text.
 
 Counts are discounted by Good-Turing up to five occurrences. What the discounts free in a context goes to the
-words never seen there, in proportion to their discounted unigram probability, so each context sums to one exactly:
+words never seen there, in proportion to their probability after the context without its first word, so each context
+sums to one exactly. With h for a context and h' for the same without its first word:
 
-    P(w | v) = d(c(v w)) c(v w) / c(v)   if the pair was seen, else   a(v) P(w)
+    P(w | h) = d(c(h w)) c(h w) / c(h)   if the n-gram was seen, else   a(h) P(w | h')
 
 Texts are encoded once, in blocks of about a million words. A block asks for its distinct words, each at the part of
 its hash, and learns their numbers and counts. Then it asks for its distinct pairs of neighbours at the part of
-their first word (a very frequent first word is spread by the second), and learns how often each was seen. So a word
-or pair costs one entry per block, however frequent it is. The blocks and the answers lie in the checkpoint folder, so
-a lost executor repeats one step at most.
+their first word (a very frequent context is spread by the word after it), and learns how often each was seen; then for
+triples at the part of their first two words, and so on. So an n-gram costs one entry per block, however frequent
+it is. The blocks and the answers lie in the checkpoint folder, so a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
@@ -107,7 +108,7 @@ def _questions(block: int, edges: np.ndarray, *columns: np.ndarray) -> pa.Record
     return pa.record_batch(
         [pa.array(parts), pa.array([block] * len(parts), pa.int64()), pa.array(np.diff(edges)[parts]), pa.array([_pack(_steps(columns[0][s])) for s in cut], pa.binary()),
          *(pa.array(x, pa.binary()) for x in packed)],
-        ["part", "block", "n", "k0", "k1", "k2", "k3"][: 3 + len(columns)],
+        ["part", "block", "n", "k0", "k1", "k2", "k3", "k4"][: 3 + len(columns)],
     )
 
 
@@ -150,68 +151,115 @@ def _number_words(key: tuple, table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([*rows, {"sums": [float(x) for x in sums]}], _ANSWER)
 
 
+class _Grams:
+    """The distinct n-grams of one length in a block, and which of them ends at each token."""
+
+    def __init__(self, at: np.ndarray, name: np.ndarray, count: np.ndarray, base: np.ndarray) -> None:
+        self.at = at
+        #: A number that is the same in all blocks.
+        self.name = name
+        #: How often the n-gram was seen in training, and how often its context was.
+        self.count, self.base = count, base
+
+
+class _Asked:
+    """The distinct n-grams one word longer than ``shorter``, in the order of their parts, then of their contexts and words.
+
+    A text's first words have fewer words before them, so they stand in shorter n-grams only.
+    """
+
+    def __init__(self, shorter: _Grams, words: _Grams, offset: np.ndarray, length: int, parts: int, spread: int) -> None:
+        self.spot = np.flatnonzero(offset >= length - 2)
+        # The last token is an end, which also stands before the first.
+        context, word = np.roll(shorter.at, 1)[self.spot], words.at[self.spot]
+        _, first, gram = np.unique(context * len(words.name) + word, return_index=True, return_inverse=True)
+        context, word, ending = context[first], word[first], shorter.at[self.spot][first]
+        base, number = shorter.count[context], words.name[word]
+        hot = base >= spread
+        key = shorter.name[context] * 2 + hot
+        mixed = shorter.name[context].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + number.astype(np.uint64)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        place = np.where(hot, mixed, shorter.name[context].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        part = (place >> np.uint64(33)).astype(np.int64) % parts
+        order = np.lexsort((number, key, part))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.gram, self.name = rank[gram], mixed.view(np.int64)[order]
+        self.key, self.number, self.hot, self.base = key[order], number[order], hot[order], base[order]
+        #: The n-gram without its first word.
+        self.ending = ending[order]
+        self.edges = np.searchsorted(part[order], np.arange(parts + 1))
+
+    def counted(self, tokens: int, count: np.ndarray) -> _Grams:
+        at = np.zeros(tokens, np.int64)
+        at[self.spot] = self.gram
+        return _Grams(at, self.name, count, self.base)
+
+
 class _Block:
-    """A block with what is known of its words. Its distinct pairs stand in the order of their parts, then of their words' numbers."""
+    """A block with the counts of its words and of the n-grams asked for so far."""
 
-    def __init__(self, row: dict, word_parts: int, parts: int, spread: int) -> None:
+    def __init__(self, row: dict, word_parts: int, parts: int, spread: int, total: int) -> None:
         self.sizes = np.array(row["sizes"], np.int64)
-        self.tokens = _unpack(row["tokens"], int(self.sizes.sum()))
+        tokens = _unpack(row["tokens"], int(self.sizes.sum()))
+        self.offset = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         found = [(a["part"], np.cumsum(_unpack(a["a"], a["n"])), _unpack(a["b"], a["n"])) for a in row["words"]]
         number = np.concatenate([index * word_parts + part for part, index, _ in found])
-        self.count = np.concatenate([count for *_, count in found])
-        #: The word before each token. The last token is an end, which also stands before the first.
-        self.before = np.roll(self.tokens, 1)
-        key, pair = np.unique(self.before * len(number) + self.tokens, return_inverse=True)
-        v, w = np.divmod(key, len(number))
-        hot = self.count[v] >= spread
-        spot = np.where(hot, number[v] * 1_000_003 + number[w], number[v]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        part = (spot >> np.uint64(33)).astype(np.int64) % parts
-        order = np.lexsort((number[w], number[v], part))
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.pair, self.v, self.w, self.hot = place[pair], v[order], w[order], hot[order]
-        self.first, self.second = number[self.v], number[self.w]
-        self.edges = np.searchsorted(part[order], np.arange(parts + 1))
+        count = np.concatenate([count for *_, count in found])
+        self.words = self.longest = _Grams(tokens, number, count, np.full(len(count), total))
+        self.length, self.layout = 1, (parts, spread)
 
+    def ask(self) -> _Asked:
+        return _Asked(self.longest, self.words, self.offset, self.length + 1, *self.layout)
 
-def _ask_pairs(*layout: int):
+    def learn(self, asked: _Asked, answers: list[dict]) -> np.ndarray:
+        count = np.concatenate([np.empty(0, np.int64), *(_unpack(a["a"], a["n"]) for a in answers)])
+        self.longest, self.length = asked.counted(len(self.offset), count), self.length + 1
+        return count
+
+
+def _ask_grams(length: int, *layout: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = _Block(row, *layout)
-            seen = np.bincount(block.pair, np.repeat(row["train"], block.sizes), len(block.v)).astype(np.int64)
-            yield _questions(row["block"], block.edges, block.first * 2 + block.hot, block.second, block.count[block.w], seen)
+            for known in range(2, length):
+                block.learn(block.ask(), row[f"grams{known}"] or [])
+            asked, shorter = block.ask(), block.longest
+            seen = np.bincount(asked.gram, np.repeat(row["train"], block.sizes)[asked.spot], len(asked.key)).astype(np.int64)
+            yield _questions(row["block"], asked.edges, asked.key, asked.number, seen, shorter.count[asked.ending], shorter.base[asked.ending])
 
     return run
 
 
-def _probability(count: np.ndarray, total: int, factors: np.ndarray, unseen: float) -> np.ndarray:
-    return np.where(count > 0, factors[np.where(count > _K, 0, count)] * count / max(total, 1), unseen)
+def _discounted(count: np.ndarray, base: np.ndarray | int, factors: np.ndarray) -> np.ndarray:
+    """The probability of words seen ``count`` times in a context seen ``base`` times."""
+    return factors[np.where(count > _K, 0, count)] * count / np.maximum(base, 1)
 
 
-def _count_pairs(*unigrams):
-    """For each block, how often its pairs of this part were seen, and the sums of every context that stands in a pair
-    never seen. The sums of a context: its words seen 1 to 6 times, the occurrences of those seen more than 5 times, and
-    the unigram probability of all. Contexts spread over parts get rows of their own, and one row sums up the part."""
+def _count_grams(factors: np.ndarray):
+    """For each block, how often its n-grams of this part were seen, and the sums of every context that stands in one never
+    seen. The sums of a context: its words seen 1 to 6 times, the occurrences of those seen more than 5 times, and the
+    probability of all after the context without its first word. A seen n-gram has a seen ending, so ``factors`` of the shorter
+    n-grams give it. Contexts spread over parts get rows of their own, and one row sums up the part."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        where, (v, w, c, n) = _entries(table, 4)
+        where, (v, w, n, count, base) = _entries(table, 5)
         order = np.lexsort((w, v))
         first = np.r_[True, (np.diff(v[order]) != 0) | (np.diff(w[order]) != 0)]
-        pair = np.empty(len(v), np.int64)
-        pair[order] = np.cumsum(first) - 1
-        seen = np.bincount(pair, n).astype(np.int64)
+        gram = np.empty(len(v), np.int64)
+        gram[order] = np.cumsum(first) - 1
+        seen = np.bincount(gram, n).astype(np.int64)
         context, index = np.unique(v[order][first], return_inverse=True)
         total = lambda values: np.bincount(index, values, len(context))
-        sums = np.stack(
-            [*(total(seen == k) for k in range(1, _K + 2)), total(np.where(seen > _K, seen, 0)), total(np.where(seen > 0, _probability(c[order][first], *unigrams), 0))], 1
-        )
+        shorter = np.where(seen > 0, _discounted(count[order][first], base[order][first], factors), 0)
+        sums = np.stack([*(total(seen == k) for k in range(1, _K + 2)), total(np.where(seen > _K, seen, 0)), total(shorter)], 1)
         rows = []
         for block, s in zip(table["block"].to_pylist(), where, strict=True):
-            count = seen[pair[s]]
-            asked = np.unique(v[s][(count == 0) & (v[s] % 2 == 0)])
-            rows.append({"block": block, "part": key[0].as_py(), "n": len(count), "a": _pack(count), "context": len(asked), "b": _pack(sums[np.searchsorted(context, asked)].ravel())})
+            found = seen[gram[s]]
+            asked = np.unique(v[s][(found == 0) & (v[s] % 2 == 0)])
+            rows.append({"block": block, "part": key[0].as_py(), "n": len(found), "a": _pack(found), "context": len(asked), "b": _pack(sums[np.searchsorted(context, asked)].ravel())})
         spread = context % 2 == 1
-        rows += [{"context": number, "sums": values} for number, values in zip((context[spread] // 2).tolist(), sums[spread].tolist(), strict=True)]
+        rows += [{"context": number, "sums": values} for number, values in zip(context[spread].tolist(), sums[spread].tolist(), strict=True)]
         return pa.Table.from_pylist([*rows, {"sums": sums.sum(0).tolist()}], _ANSWER)
 
     return run
@@ -225,38 +273,45 @@ def _backoff(sums: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return np.log10(np.where(count > 0, left, 1.0))
 
 
-def _finish(layout: tuple, unigrams: tuple, distinct: int, factors: np.ndarray, contexts: np.ndarray, weights: np.ndarray):
-    total = unigrams[0]
+def _finish(layout: tuple, distinct: int, factors: np.ndarray, unseen: float, longer: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+    """Scores of the texts. ``longer`` has for each length from 2 the factors, and the contexts spread over parts with their weights."""
+    total = layout[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = _Block(row, *layout)
-            seen = np.concatenate([_unpack(a["a"], a["n"]) for a in row["pairs"]])
-            asked = np.concatenate([_unpack(a["b"], a["context"] * (_K + 3), np.float64) for a in row["pairs"]]).reshape(-1, _K + 3)
-            new = np.log10(_probability(block.count[block.w], *unigrams))
-            own, spread = (np.flatnonzero((seen == 0) & (block.hot == hot)) for hot in (False, True))
-            new[own] += _backoff(asked, factors)[np.cumsum(_steps(block.first[own] + 1) != 0) - 1]
-            new[spread] += weights[np.searchsorted(contexts, block.first[spread])]
-            known = factors[np.where(seen > _K, 0, seen)] * np.maximum(seen, 1) / np.maximum(block.count[block.v], 1)
-            score = np.where(seen > 0, np.log10(known), new)[block.pair]
-            count = block.count[block.tokens]
+            known = block.words.count
+            score = np.log10(np.where(known > 0, _discounted(known, total, factors), unseen))
+            of_tokens = score[block.words.at]
+            for length, (own_factors, contexts, weights) in enumerate(longer, 2):
+                asked, answers = block.ask(), row[f"grams{length}"] or []
+                seen = block.learn(asked, answers)
+                sums = np.concatenate([np.empty(0), *(_unpack(a["b"], a["context"] * (_K + 3), np.float64) for a in answers)]).reshape(-1, _K + 3)
+                new = score[asked.ending]
+                own, spread = (np.flatnonzero((seen == 0) & (asked.hot == hot)) for hot in (False, True))
+                keys = asked.key[own]
+                new[own] += _backoff(sums, own_factors)[np.cumsum(np.diff(keys, prepend=keys[:1] - 1) != 0) - 1]
+                new[spread] += weights[np.searchsorted(contexts, asked.key[spread])]
+                score = np.where(seen > 0, np.log10(_discounted(np.maximum(seen, 1), asked.base, own_factors)), new)
+                of_tokens[asked.spot] = score[asked.gram]
+            count = known[block.words.at]
             starts = np.cumsum(block.sizes) - block.sizes
             of_texts = lambda values: pa.array(np.add.reduceat(values, starts))
             yield pa.record_batch(
                 [pa.array(row["ids"], pa.int64()), pa.array(row["train"], pa.bool_()), pa.array(block.sizes), of_texts((count > 0).astype(np.int64)),
-                 of_texts(np.log10((count + 1) / (total + distinct + 1))), of_texts(score)],
+                 of_texts(np.log10((count + 1) / (total + distinct + 1))), of_texts(of_tokens)],
                 ["id", "train", "n_tokens", "n_known", "base_score", "score"],
             )
 
     return run
 
 
-def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """``(id, train, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
 
-    The model learns from the rows where ``train`` holds. Tokens are the words of the text, A-Z in lower case, and
-    one end. ``n_known`` counts tokens seen in training; ``base_score`` is the log10 probability under unigram
-    counts plus one, ``score`` that of the model. Null and empty texts have only the end. Repeated rows
+    The model learns n-grams of up to ``order`` words (2 at least) from the rows where ``train`` holds. Tokens are the words of
+    the text, A-Z in lower case, and one end. ``n_known`` counts tokens seen in training; ``base_score`` is the log10 probability
+    under unigram counts plus one, ``score`` that of the model. Null and empty texts have only the end. Repeated rows
     count and are scored as often as they stand there; other columns are not read. Words never seen share the
     unigram probability that the discounts free, as if there were as many of them as known ones.
     """
@@ -285,19 +340,22 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
         blocks.select("block", "n", "words", "counts").mapInArrow(_ask_words(word_parts), question).groupBy("part").applyInArrow(_number_words, _ANSWERS), "words"
     )
     total, distinct, *numbers = map(int, summed(words, _K + 3))
-    factors = discounts(numbers)
+    factors = last = discounts(numbers)
     free = sum((1 - factors[k]) * k * numbers[k - 1] for k in range(1, _K + 1)) / max(total, 1)
-    unigrams = (total, factors, max(free, 1e-9) / max(distinct, 1))
-    layout = (word_parts, parts, max(PART_WORDS // 4, total // SPREAD_CONTEXTS))
-    known = blocks.select("block", "ids", "train", "sizes", "tokens").join(by_block(words, "words"), "block")
-    pairs = stored(
-        known.mapInArrow(_ask_pairs(*layout), f"{question}, k2 binary, k3 binary").groupBy("part").applyInArrow(_count_pairs(*unigrams), _ANSWERS), "pairs"
-    )
-    pair_factors = discounts(summed(pairs, _K + 1))
-    sums = [F.sum(F.col("sums")[k]) for k in range(_K + 3)]
-    spread = pairs.where("block is null and context is not null").groupBy("context").agg(*sums).toPandas().sort_values("context").to_numpy(np.float64)
-    scored = known.join(by_block(pairs, "pairs"), "block").mapInArrow(
-        _finish(layout, unigrams, distinct, pair_factors, spread[:, 0].astype(np.int64), _backoff(spread[:, 1:], pair_factors)),
+    layout = (word_parts, parts, max(PART_WORDS // 4, total // SPREAD_CONTEXTS), total)
+    known, longer = blocks.select("block", "ids", "train", "sizes", "tokens").join(by_block(words, "words"), "block"), []
+    for length in range(2, order + 1):
+        asked = known.mapInArrow(_ask_grams(length, *layout), f"{question}, k2 binary, k3 binary, k4 binary")
+        grams = stored(asked.groupBy("part").applyInArrow(_count_grams(last), _ANSWERS), f"grams{length}")
+        last = discounts(summed(grams, _K + 1))
+        sums = [F.sum(F.col("sums")[k]) for k in range(_K + 3)]
+        # Few contexts are frequent enough to be spread. Their keys are whole numbers of 64 bits, which a table of doubles would round.
+        spread = grams.where("block is null and context is not null").groupBy("context").agg(*sums).toPandas().sort_values("context")
+        longer.append((last, spread["context"].to_numpy(np.int64), _backoff(spread.iloc[:, 1:].to_numpy(np.float64), last)))
+        # A block of nothing but empty texts has no longer n-grams.
+        known = known.join(by_block(grams, f"grams{length}"), "block", "left")
+    scored = known.mapInArrow(
+        _finish(layout, distinct, factors, max(free, 1e-9) / max(distinct, 1), longer),
         "id long, train boolean, n_tokens long, n_known long, base_score double, score double",
     )
     return scored.select(F.col("id").alias(id_column), "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
