@@ -35,6 +35,7 @@ SPREAD_CONTEXTS = 500_000
 #: Counts above this are not discounted.
 LARGEST_DISCOUNTED = 5
 _K = LARGEST_DISCOUNTED
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: The token after the last word, which is also the context of the first. No word is empty.
 _END = b""
 
@@ -120,9 +121,9 @@ def _entries(table: pa.Table, columns: int) -> tuple[list[slice], list[np.ndarra
     return [slice(e - n, e) for n, e in zip(sizes, ends, strict=True)], [np.concatenate([np.cumsum(x) for x in found[0]]), *map(np.concatenate, found[1:])]
 
 
-_ANSWERS = "block long, part long, n long, a binary, b binary, context long, sums array<double>"
+_ANSWERS = "block long, part long, n long, a binary, b binary, c binary, context long, sums array<double>"
 _ANSWER = pa.schema([
-    ("block", pa.int64()), ("part", pa.int64()), ("n", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("context", pa.int64()), ("sums", pa.list_(pa.float64())),
+    ("block", pa.int64()), ("part", pa.int64()), ("n", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("c", pa.binary()), ("context", pa.int64()), ("sums", pa.list_(pa.float64())),
 ])
 
 
@@ -184,16 +185,16 @@ class _Asked:
         order = np.lexsort((number, key, part))
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        self.gram, self.name = rank[gram], mixed.view(np.int64)[order]
+        self.gram = rank[gram]
         self.key, self.number, self.hot, self.base = key[order], number[order], hot[order], base[order]
         #: The n-gram without its first word.
         self.ending = ending[order]
         self.edges = np.searchsorted(part[order], np.arange(parts + 1))
 
-    def counted(self, tokens: int, count: np.ndarray) -> _Grams:
+    def counted(self, tokens: int, name: np.ndarray, count: np.ndarray) -> _Grams:
         at = np.zeros(tokens, np.int64)
         at[self.spot] = self.gram
-        return _Grams(at, self.name, count, self.base)
+        return _Grams(at, name, count, self.base)
 
 
 class _Block:
@@ -213,8 +214,11 @@ class _Block:
         return _Asked(self.longest, self.words, self.offset, self.length + 1, *self.layout)
 
     def learn(self, asked: _Asked, answers: list[dict]) -> np.ndarray:
-        count = np.concatenate([np.empty(0, np.int64), *(_unpack(a["a"], a["n"]) for a in answers)])
-        self.longest, self.length = asked.counted(len(self.offset), count), self.length + 1
+        joined = lambda columns: np.concatenate([np.empty(0, np.int64), *columns])
+        count = joined(_unpack(a["a"], a["n"]) for a in answers)
+        # The longest n-grams of a model are no context, and have no numbers.
+        name = joined(np.cumsum(_unpack(a["c"], a["n"])) * self.layout[0] + a["part"] for a in answers if a["c"])
+        self.longest, self.length = asked.counted(len(self.offset), name, count), self.length + 1
         return count
 
 
@@ -236,8 +240,8 @@ def _discounted(count: np.ndarray, base: np.ndarray | int, factors: np.ndarray)
     return factors[np.where(count > _K, 0, count)] * count / np.maximum(base, 1)
 
 
-def _count_grams(factors: np.ndarray):
-    """For each block, how often its n-grams of this part were seen, and the sums of every context that stands in one never
+def _count_grams(factors: np.ndarray, numbered: bool):
+    """For each block, how often its n-grams of this part were seen, their numbers if ``numbered``, and the sums of every context that stands in one never
     seen. The sums of a context: its words seen 1 to 6 times, the occurrences of those seen more than 5 times, and the
     probability of all after the context without its first word. A seen n-gram has a seen ending, so ``factors`` of the shorter
     n-grams give it. Contexts spread over parts get rows of their own, and one row sums up the part."""
@@ -257,7 +261,7 @@ def _count_grams(factors: np.ndarray):
         for block, s in zip(table["block"].to_pylist(), where, strict=True):
             found = seen[gram[s]]
             asked = np.unique(v[s][(found == 0) & (v[s] % 2 == 0)])
-            rows.append({"block": block, "part": key[0].as_py(), "n": len(found), "a": _pack(found), "context": len(asked), "b": _pack(sums[np.searchsorted(context, asked)].ravel())})
+            rows.append({"block": block, "part": key[0].as_py(), "n": len(found), "a": _pack(found), "context": len(asked), "b": _pack(sums[np.searchsorted(context, asked)].ravel()), "c": _pack(_steps(gram[s])) if numbered else None})
         spread = context % 2 == 1
         rows += [{"context": number, "sums": values} for number, values in zip(context[spread].tolist(), sums[spread].tolist(), strict=True)]
         return pa.Table.from_pylist([*rows, {"sums": sums.sum(0).tolist()}], _ANSWER)
@@ -319,7 +323,13 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
     folder = f"{ensure_checkpoint_folder(spark)}/katz-{uuid.uuid4().hex}"
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+        # What a finished step has shuffled is of no more use, so its files go at once.
+        before = spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            frame.write.parquet(f"{folder}/{name}")
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, before)
         return spark.read.parquet(f"{folder}/{name}")
 
     def summed(answers: DataFrame, n: int) -> list[float]:
@@ -327,7 +337,7 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
         return [x or 0 for x in rows.agg(*(F.sum(F.col("sums")[k]) for k in range(n))).first()]
 
     def by_block(answers: DataFrame, name: str) -> DataFrame:
-        answer = F.struct("part", "n", "a", "b", "context")
+        answer = F.struct("part", "n", "a", "b", "c", "context")
         return answers.where("block is not null").groupBy("block").agg(F.sort_array(F.collect_list(answer)).alias(name))
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text).cast("binary").alias("text"))
@@ -346,7 +356,7 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
     known, longer = blocks.select("block", "ids", "train", "sizes", "tokens").join(by_block(words, "words"), "block"), []
     for length in range(2, order + 1):
         asked = known.mapInArrow(_ask_grams(length, *layout), f"{question}, k2 binary, k3 binary, k4 binary")
-        grams = stored(asked.groupBy("part").applyInArrow(_count_grams(last), _ANSWERS), f"grams{length}")
+        grams = stored(asked.groupBy("part").applyInArrow(_count_grams(last, length < order), _ANSWERS), f"grams{length}")
         last = discounts(summed(grams, _K + 1))
         sums = [F.sum(F.col("sums")[k]) for k in range(_K + 3)]
         # Few contexts are frequent enough to be spread. Their keys are whole numbers of 64 bits, which a table of doubles would round.
