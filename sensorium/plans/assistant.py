@@ -127,13 +127,14 @@ def assistant_answers(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(F.col("urgency").isin("HIGH", "CRITICAL"), F.lit(False)).alias("urgent"), F.col("recommended_action").alias("message"), "error",
         )
 
-    owners = read_table(spark, folder, "situations").select("situation_id", "user_id")
+    # Spark takes parsed answers and events for far smaller than they are, and would collect them to broadcast them.
+    owners = read_table(spark, folder, "situations").select("situation_id", "user_id").hint("merge")
     on_situations = validated_decisions(responses).join(owners, "situation_id")
     # A context exists where any event was accepted, so no payload is needed to know the contexts.
     known = aligned_events(spark, folder, ()).select("user_id", context_id(F.col("bucket_ts")).alias("context_id"))
     answers = with_doc(read_table(spark, folder, "context_responses"))
     judged = answers.select("response_id", "received_at", "user_id", "context_id", *decision_columns(F.col("error"), F.col("raw"), F.col("doc")))
-    on_contexts = judged.join(known, ["user_id", "context_id"], "left_semi")
+    on_contexts = judged.join(known.hint("merge"), ["user_id", "context_id"], "left_semi")
     return (
         decided(on_situations, "situation", "situation_id").unionByName(decided(on_contexts, "context", "context_id"))
         .unionByName(screened("image")).unionByName(screened("audio"))
