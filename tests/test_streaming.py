@@ -126,3 +126,14 @@ def test_throughput_drops_the_state_of_old_minutes(spark, scratch):
     query = jobs.start_throughput(streams, table + "2", os.path.join(scratch, "ckpt2"), within="5 minutes", state_partitions=1)
     query.awaitTermination()
     assert sum(s["numRowsRemoved"] for p in query.recentProgress for s in p["stateOperators"]) > 0
+
+
+def test_state_lies_in_rocksdb_and_the_session_keeps_its_settings(spark, scratch):
+    land_one_per_file(spark, f"{scratch}/vision", ARRIVALS[:1])
+    streams = {m: empty_stream(spark, f"{scratch}/{m}") for m in ("vision", "audio", "location")}
+    before = spark.conf.get(jobs.STATE_STORE, None)
+    query = jobs.start_fusion(streams, f"{scratch}/contexts", f"{scratch}/checkpoint", state_partitions=2)
+    query.awaitTermination()
+    operator = json.loads(query.recentProgress[-1].json)["stateOperators"][0]
+    assert "rocksdbSstFileSize" in operator["customMetrics"] and operator["numRowsTotal"] == 1
+    assert spark.conf.get(jobs.STATE_STORE, None) == before
