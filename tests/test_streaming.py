@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import threading
 
 import pytest
 
@@ -137,3 +138,21 @@ def test_state_lies_in_rocksdb_and_the_session_keeps_its_settings(spark, scratch
     operator = json.loads(query.recentProgress[-1].json)["stateOperators"][0]
     assert "rocksdbSstFileSize" in operator["customMetrics"] and operator["numRowsTotal"] == 1
     assert spark.conf.get(jobs.STATE_STORE, None) == before
+
+
+def test_topics_of_a_batch_are_decoded_side_by_side(spark, scratch, monkeypatch):
+    streams = {}
+    for m in ("vision", "audio", "location"):
+        land_one_per_file(spark, f"{scratch}/{m}", ARRIVALS[:1], m)
+        streams[m] = spark.readStream.schema(TOPIC_RECORD).parquet(f"{scratch}/{m}")
+    together, decode = threading.Barrier(3, timeout=20), jobs.decode_records
+
+    def wait_for_others(records, modality):
+        together.wait()
+        return decode(records, modality)
+
+    monkeypatch.setattr(jobs, "decode_records", wait_for_others)
+    jobs.start_decode(streams, f"{scratch}/logs", f"{scratch}/checkpoint").awaitTermination()
+    assert {(r.topic, r.status) for r in jobs.read_decode(spark, f"{scratch}/logs").collect()} == {
+        (f"{m}_msgs", "accepted") for m in streams
+    }
