@@ -164,6 +164,18 @@ def test_backfill_merge_equals_full_rebuild_and_is_idempotent(spark):
     assert sorted(map(str, merged.select(*cols).collect())) == sorted(map(str, full.select(*cols).collect()))
 
 
+def test_backfill_decodes_each_topic_once(spark, monkeypatch):
+    decoded, decode = [], contexts.decode_records
+
+    def note(records, modality):
+        decoded.append(modality.name)
+        return decode(records, modality)
+
+    monkeypatch.setattr(contexts, "decode_records", note)
+    contexts.context_backfill_merge(spark, data_dir("sf0.001"))
+    assert sorted(decoded) == sorted(m.name for m in MODALITIES)
+
+
 def test_a_merge_writes_only_contexts_that_changed(spark, scratch):
     folder, table = data_dir("odd"), f"{scratch}/contexts"
     records = {m.name: read_topic_dump(spark, folder, m) for m in MODALITIES}
